@@ -1,0 +1,18 @@
+"""Apply one column expression to a group of columns."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def apply_to_columns(df: DataFrame, names: Iterable[str], fn: Callable[[Column], Column]) -> DataFrame:
+    """Replace each named column with ``fn(column)``, in place; absent names are skipped.
+
+    Uses a single ``withColumns`` so a whole cleaning stage is one projection.
+    """
+    present = set(df.columns)
+    updates = {n: fn(F.col(n)) for n in names if n in present}
+    return df.withColumns(updates) if updates else df
