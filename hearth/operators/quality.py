@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 FAILED = "failed_expectations"
@@ -56,13 +56,26 @@ def expectation_counts(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame
 
     Checks only count; nothing is dropped. For streams use ``observe_expectations``.
     """
-    aggs = [F.count(F.lit(1)).alias("files")]
-    aggs += [F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"{name}_failures") for name, cond in checks.items()]
-    return df.agg(*aggs)
+    return df.agg(*_check_aggs(checks))
 
 
-def observe_expectations(df: DataFrame, name: str, checks: Mapping[str, Column]) -> DataFrame:
-    """Attach the same failure counts as observed metrics; rows flow through unchanged."""
+def _check_aggs(checks: Mapping[str, Column]) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("files")]
     aggs += [F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"{n}_failures") for n, cond in checks.items()]
-    return df.observe(name, *aggs)
+    return aggs
+
+
+def observe_expectations(df: DataFrame, checks: Mapping[str, Column],
+                         name: str = "expectations") -> tuple[DataFrame, Observation]:
+    """Attach the same failure counts as observed metrics; rows flow through unchanged.
+
+    Returns the observed frame and its ``Observation``, whose ``get`` holds the counts once an
+    action on the frame has run. For streams use ``observe_stream_expectations``.
+    """
+    obs = Observation(name)
+    return df.observe(obs, *_check_aggs(checks)), obs
+
+
+def observe_stream_expectations(df: DataFrame, checks: Mapping[str, Column], name: str) -> DataFrame:
+    """Per-micro-batch failure counts, reported under ``name`` in the query's progress."""
+    return df.observe(name, *_check_aggs(checks))
