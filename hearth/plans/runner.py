@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hearth.operators import quality
 from hearth.plans import bronze, gold, marts, silver
 from hearth.session import scratch_path, use_utc
-from hearth.sources.layers import Layout, append_layer, append_new, has_data, publish_snapshot, read_layer
+from hearth.sources.layers import Layout, append_layer, has_data, publish_snapshot, read_layer
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -41,10 +41,13 @@ def ingest(spark: SparkSession, files: DataFrame, sources: DataFrame, layout: La
     # Fix the run clock once so every table of this run carries the same ingestion time.
     run_clock = spark.range(1).select(now.alias("t")).first()["t"]
     clock = F.lit(run_clock).cast("timestamp")
-    observed, checks = quality.observe_expectations(bronze.raw_rows(files, sources, clock), bronze.raw_checks(),
-                                                    "raw_checks")
-    # Only paths not yet in the raw table are appended.
-    append_new(spark, observed, raw_path, "source_file_path")
+    raw = bronze.raw_rows(files, sources, clock)
+    # Only paths not yet in the raw table are appended (the anti-join reads just the key column).
+    if has_data(spark, raw_path):
+        seen = read_layer(spark, raw_path).select("source_file_path")
+        raw = raw.join(seen, "source_file_path", "left_anti").select(*bronze.RAW_COLUMNS)
+    observed, checks = quality.observe_expectations(raw, bronze.raw_checks(), "raw_checks")
+    append_layer(observed, raw_path)
     # Downstream tables read back exactly the rows this run appended (same clock, fresh paths).
     new_raw = read_layer(spark, raw_path).filter(F.col("ingestion_time") == clock)
     flat = bronze.flatten_pages(new_raw)

@@ -26,6 +26,9 @@ FILE_COLUMNS = ("file_path", "file_name", "file_size", "mod_time", "content")
 # late deliveries are days old, so the window is set far beyond any delivery delay.
 STREAM_MAX_FILE_AGE = "3650d"
 
+# Row shape of Spark's binaryFile source (streams must declare it).
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _file_frame(raw: DataFrame, root: str) -> DataFrame:
     # Paths come back fully qualified (file:/..., s3a://...); lineage keeps them relative to the root.
@@ -53,7 +56,7 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None, streamin
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if streaming:
-        reader = reader.option("maxFileAge", STREAM_MAX_FILE_AGE)
+        reader = reader.schema(BINARY_FILE_SCHEMA).option("maxFileAge", STREAM_MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # Normalise the root through Hadoop so the prefix matches the reported paths.
