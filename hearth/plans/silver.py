@@ -169,3 +169,136 @@ def validate_listing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule outcome per record."""
     return judged_records(spark, tables_dir).select("record_id", quality.FAILED, quality.FAILED_COUNT,
                                                     quality.IS_VALID)
+
+
+# ---- DuckDB statement of the same cleaning and rules (tests compare the Spark jobs with it) ----------
+
+def _sql_text(col: str) -> str:
+    """clean_text in DuckDB: tokens first, then whitespace runs (Java's \\s includes \\v) to one space."""
+    return (f"CASE WHEN lower(trim({col})) IN ('', 'null', 'none', 'na', 'n/a') THEN NULL "
+            f"ELSE trim(regexp_replace({col}, '[\\s\\v]+', ' ', 'g')) END")
+
+
+_SQL_ISO = "'^\\d{4}-\\d{2}-\\d{2}([ T]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?)?(Z|[+-]\\d{2}(:?\\d{2})?)?$'"
+
+
+def _sql_iso(v: str) -> str:
+    return f"CASE WHEN regexp_matches({v}, {_SQL_ISO}) THEN TRY_CAST(regexp_replace({v}, 'Z$', '') AS TIMESTAMP) END"
+
+
+def _sql_month_year(v: str) -> str:
+    return (f"CASE WHEN regexp_matches({v}, '^[A-Za-z]{{3}} ''[0-9]{{2}}$') "
+            f"THEN CAST(try_strptime('01 ' || {v}, '%d %b ''%y') AS DATE) END")
+
+
+def _sql_ordered_distinct(lst: str) -> str:
+    return f"list_filter({lst}, lambda e, i: list_position({lst}, e) = i)"
+
+
+def _sql_title(v: str) -> str:
+    return (f"CASE WHEN {v} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(lower({v}), ' '), "
+            f"lambda w: upper(w[1]) || w[2:]), ' ') END")
+
+
+def _cleaned_select() -> str:
+    out = []
+    for col in ("record_id", "source_file_name", "source_file_path", "source_file_size",
+                "source_file_modification_time", "source_city", "source_name", "source_type", "ingestion_time"):
+        out.append(col)
+    for _, _, name in fields.LISTING_FIELDS:
+        v = _sql_text(name) if name in fields.TEXT_COLUMNS else name
+        if name in fields.LONG_COLUMNS:
+            expr = f"CASE WHEN regexp_matches({v}, '^[+-]?[0-9]+$') THEN TRY_CAST({v} AS BIGINT) END"
+        elif name in fields.TIMESTAMP_COLUMNS:
+            expr = _sql_iso(f"({v})")
+        elif name == "available_from":
+            expr = _sql_month_year(f"({v})")
+        elif name in fields.AMENITY_COLUMNS:
+            parsed = (f"CASE WHEN json_valid({v}) AND json_type({v}) = 'ARRAY' "
+                      f"THEN from_json({v}, '[\"VARCHAR\"]') END")
+            lst = f"list_filter(list_transform(COALESCE({parsed}, [({v})]), lambda e: {_sql_text('e')}), lambda e: e IS NOT NULL)"
+            expr = f"CASE WHEN ({v}) IS NULL THEN NULL ELSE {lst} END"
+        elif name in fields.URL_COLUMNS:
+            expr = f"regexp_replace({v}, '[\\s\\v]+', '', 'g')"
+        elif name in fields.ADDRESS_COLUMNS:
+            expr = f"regexp_replace({v}, '[\\s\\v]+,', ',', 'g')"
+        elif name in fields.DESCRIPTION_COLUMNS:
+            expr = f"regexp_replace(regexp_replace({v}, '<br[\\s\\v]*/?>', ' ', 'g'), '[\\s\\v]+', ' ', 'g')"
+        elif name in fields.CATEGORY_COLUMNS:
+            expr = _sql_title(f"({v})")
+        else:
+            expr = v
+        out.append(f"{expr} AS {name}")
+    m = _sql_text("modified_date_raw")
+    day = "CAST(timezone('UTC', source_file_modification_time) AS DATE)"
+    modified = (
+        f"CASE WHEN lower(trim({m})) = 'today' THEN CAST({day} AS TIMESTAMP) "
+        f"WHEN lower(trim({m})) = 'yesterday' THEN CAST({day} - 1 AS TIMESTAMP) "
+        f"ELSE COALESCE("
+        f"CASE WHEN regexp_matches({m}, '^[A-Za-z]{{3}} [0-9]{{2}}, ''[0-9]{{2}}$') THEN try_strptime({m}, '%b %d, ''%y') END, "
+        f"CASE WHEN regexp_matches({m}, '^[A-Za-z]{{3}} ''[0-9]{{2}}$') THEN try_strptime({m}, '%b ''%y') END, "
+        f"{_sql_iso(m)}) END")
+    out.append(f"{modified} AS modified_ts")
+    return ",\n  ".join(out)
+
+
+def _rules_sql() -> str:
+    tests = [
+        ("listing_id_exists", "listing_id IS NOT NULL", "false"),
+        ("listing_id_positive", "listing_id > 0", "false"),
+        ("price_reasonable", f"price BETWEEN {PRICE_MIN} AND {PRICE_MAX}", "false"),
+        ("covered_area_valid", f"covered_area_sqft >= {AREA_MIN}", "true"),
+        ("bedrooms_valid", f"bedrooms BETWEEN {ROOMS_MIN} AND {ROOMS_MAX}", "false"),
+        ("bathrooms_valid", f"bathrooms BETWEEN {ROOMS_MIN} AND {ROOMS_MAX}", "true"),
+        ("floor_within_building", "floor_no <= total_floors", "true"),
+        ("title_length", f"length(trim(property_title)) >= {TITLE_MIN_CHARS}", "false"),
+        ("url_valid", "regexp_matches(url, '^(http|[0-9])')", "false"),
+        ("coordinates_valid_if_present", "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180", "true"),
+        ("has_images", "image_count > 0", "false"),
+    ]
+    items = ", ".join(f"CASE WHEN NOT coalesce({t}, {d}) THEN '{n}' END" for n, t, d in tests)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+# CTEs over the DuckDB view ``listing_records``: ``cleaned0`` (every delivery, cleaned), ``cleaned``
+# (arrays de-duplicated in first-seen order) and ``judged`` (plus the rule outcome columns).
+CLEANED_RECORDS_CTE = f"""cleaned0 AS (
+  SELECT
+  {_cleaned_select()}
+  FROM listing_records
+),
+cleaned AS (
+  SELECT * REPLACE (
+    {_sql_ordered_distinct('amenities')} AS amenities,
+    {_sql_ordered_distinct('lux_amenities')} AS lux_amenities,
+    {_sql_ordered_distinct('all_image_paths')} AS all_image_paths)
+  FROM cleaned0
+),
+judged AS (
+  SELECT *, len(failed_expectations)::INTEGER AS failed_expectation_count,
+         len(failed_expectations) = 0 AS is_valid
+  FROM (SELECT *, {_rules_sql()} AS failed_expectations FROM cleaned)
+),
+records_once AS (
+  SELECT * FROM judged QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY record_id) = 1
+)"""
+
+
+def _per_record_sql(columns: str) -> str:
+    return f"WITH {CLEANED_RECORDS_CTE}\nSELECT record_id, {columns} FROM records_once"
+
+
+CLEAN_TEXT_FIELDS_SQL = _per_record_sql("city_name, locality_name, owner_name, company_name, contact_name, posted_label")
+CLEAN_URL_FIELDS_SQL = _per_record_sql("url, seo_url, image")
+CLEAN_ADDRESS_FIELDS_SQL = _per_record_sql("address_google, address_full, landmark")
+CLEAN_DESCRIPTION_FIELDS_SQL = _per_record_sql("auto_desc, seo_desc, detail_desc, property_title")
+TITLE_CASE_CATEGORIES_SQL = _per_record_sql(", ".join(fields.CATEGORY_COLUMNS))
+CAST_COUNT_FIELDS_SQL = _per_record_sql(", ".join(fields.LONG_COLUMNS) + ", price")
+DECODE_AMENITY_LISTS_SQL = _per_record_sql(
+    "amenities, lux_amenities, coalesce(len(amenities), 0)::INTEGER AS amenity_count, "
+    "coalesce(len(lux_amenities), 0)::INTEGER AS lux_amenity_count")
+DEDUPE_IMAGE_PATHS_SQL = _per_record_sql("all_image_paths, image_count")
+PARSE_MODIFIED_TIME_SQL = _per_record_sql("modified_ts")
+PARSE_LISTING_TIMESTAMPS_SQL = _per_record_sql(", ".join(fields.TIMESTAMP_COLUMNS))
+PARSE_MONTH_YEAR_FIELDS_SQL = _per_record_sql(f"available_from, {_sql_month_year('possession_status')} AS possession_month")
+VALIDATE_LISTING_RULES_SQL = _per_record_sql("failed_expectations, failed_expectation_count, is_valid")
