@@ -212,3 +212,122 @@ def listing_vs_locality_median(spark: SparkSession, tables_dir: str) -> DataFram
         derive.pct_difference(F.col("price"), F.col("locality_median_price")).alias("price_vs_locality_median_pct"),
         derive.pct_difference(F.col("price_per_sqft"), F.col("locality_median_price_per_sqft"))
         .alias("ppsf_vs_locality_median_pct"))
+
+
+# ---- DuckDB statement of current listings and their derived columns (used by tests) -------------------
+
+def _sql_round(expr: str, scale: int = 2) -> str:
+    """Spark rounds a double half away from zero on its shortest decimal form; so does this."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), {scale}) AS DOUBLE)"
+
+
+def _sql_has_text(col: str) -> str:
+    return f"coalesce(length(trim({col})) > 0, false)"
+
+
+_SQL_PPSF = f"""CASE WHEN covered_area_sqft > 0 THEN {_sql_round('price / covered_area_sqft')} ELSE {_sql_round('sqft_price')} END"""
+
+# CTEs ``current`` (winning valid version per listing id) and ``listings`` (with derived columns),
+# following ``silver.CLEANED_RECORDS_CTE``. ``as_of`` is fixed at the default snapshot date.
+CURRENT_LISTINGS_CTE = silver.CLEANED_RECORDS_CTE + f""",
+current AS (
+  SELECT * FROM judged WHERE is_valid
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY modified_ts DESC NULLS LAST,
+    ingestion_time DESC NULLS LAST, enc_id DESC NULLS LAST, source_file_path DESC NULLS LAST,
+    record_id DESC NULLS LAST) = 1
+),
+base AS (
+  SELECT * REPLACE (
+      coalesce(nullif(trim(city_name), ''), '{UNKNOWN_CITY}') AS city_name,
+      coalesce(nullif(trim(locality_name), ''), '{UNKNOWN_LOCALITY}') AS locality_name,
+      trim(project_name) AS project_name, trim(dev_name) AS dev_name,
+      trim(property_type) AS property_type, trim(user_type) AS user_type),
+    DATE '{DEFAULT_AS_OF}' AS snapshot_date,
+    {_SQL_PPSF} AS price_per_sqft,
+    CASE WHEN lower(carpet_area_unit) IN ('sq-ft', 'sqft', 'sq ft', 'square feet')
+         AND regexp_matches(trim(carpet_area_raw), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+         THEN TRY_CAST(trim(carpet_area_raw) AS DOUBLE) END AS carpet_area_sqft,
+    {silver._sql_month_year('possession_status')} AS possession_month,
+    CAST(posted_date_raw AS DATE) AS posted_date
+  FROM current
+),
+listings AS (
+  SELECT *,
+    CASE WHEN carpet_area_sqft > 0 THEN {_sql_round('price / carpet_area_sqft')} END AS carpet_price_per_sqft,
+    coalesce(latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN -90 AND 90
+      AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0), false) AS has_coordinates,
+    {_sql_has_text('project_name')} AS has_project,
+    {_sql_has_text('dev_name')} AS has_developer,
+    {_sql_has_text('landmark')} AS has_landmark,
+    ({_sql_has_text('auto_desc')} OR {_sql_has_text('seo_desc')} OR {_sql_has_text('detail_desc')}) AS has_description,
+    image_count > 0 AS has_images,
+    coalesce(len(amenities), 0)::INTEGER AS amenity_count,
+    coalesce(len(lux_amenities), 0)::INTEGER AS lux_amenity_count,
+    lower(user_type) = 'owner' AS is_owner_listing,
+    lower(user_type) IN ('agent', 'broker') AS is_broker_listing,
+    lower(user_type) = 'builder' AS is_builder_listing,
+    CASE WHEN lower(possession_status) IN ('ready to move', 'ready-to-move') THEN 'Ready to Move'
+         WHEN lower(possession_status) IN ('under construction', 'under-construction') THEN 'Under Construction'
+         WHEN possession_month IS NOT NULL THEN 'Under Construction' ELSE 'Unknown' END AS possession_category,
+    coalesce(available_from, possession_month) AS available_from_date,
+    CAST(snapshot_date - posted_date AS INTEGER) AS listing_age_days,
+    CAST(snapshot_date - CAST(coalesce(modified_ts, timezone('UTC', source_file_modification_time)) AS DATE) AS INTEGER)
+      AS days_since_modified,
+    CASE WHEN price < 5000000 THEN '<50L' WHEN price < 10000000 THEN '50L-1Cr' WHEN price < 20000000 THEN '1Cr-2Cr'
+         WHEN price < 50000000 THEN '2Cr-5Cr' WHEN price < 100000000 THEN '5Cr-10Cr' ELSE '10Cr+' END AS price_bucket,
+    CASE WHEN covered_area_sqft IS NULL THEN 'Unknown' WHEN covered_area_sqft < 500 THEN '<500 sqft'
+         WHEN covered_area_sqft < 1000 THEN '500-999 sqft' WHEN covered_area_sqft < 1500 THEN '1000-1499 sqft'
+         WHEN covered_area_sqft < 2500 THEN '1500-2499 sqft' WHEN covered_area_sqft < 5000 THEN '2500-4999 sqft'
+         ELSE '5000+ sqft' END AS covered_area_bucket,
+    CASE WHEN bedrooms IS NULL THEN 'Unknown' WHEN bedrooms <= 4 THEN CAST(bedrooms AS VARCHAR) || ' BHK'
+         ELSE '5+ BHK' END AS bedroom_bucket,
+    (price_per_sqft IS NULL OR price_per_sqft > {derive.PPSF_MAX} OR price_per_sqft < {derive.PPSF_MIN}
+      OR covered_area_sqft > {derive.AREA_MAX}) AS is_ppsf_outlier
+  FROM base
+),
+master AS (
+  SELECT *, listing_age_days > 30 AS is_stale_30d, listing_age_days > 60 AS is_stale_60d,
+    listing_age_days > 90 AS is_stale_90d,
+    CASE WHEN NOT is_ppsf_outlier THEN price_per_sqft END AS benchmark_price_per_sqft
+  FROM listings
+)"""
+
+
+def _listing_sql(columns: str) -> str:
+    return f"WITH {CURRENT_LISTINGS_CTE}\nSELECT listing_id, {columns} FROM master"
+
+
+CURRENT_LISTING_VERSIONS_SQL = f"""WITH {silver.CLEANED_RECORDS_CTE},
+valid AS (SELECT * FROM judged WHERE is_valid),
+winners AS (
+  SELECT listing_id, record_id, modified_ts, ingestion_time FROM valid
+  QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY modified_ts DESC NULLS LAST,
+    ingestion_time DESC NULLS LAST, enc_id DESC NULLS LAST, source_file_path DESC NULLS LAST,
+    record_id DESC NULLS LAST) = 1
+)
+SELECT w.*, v.valid_versions FROM winners w
+JOIN (SELECT listing_id, count(DISTINCT record_id) AS valid_versions FROM valid GROUP BY listing_id) v
+USING (listing_id)"""
+
+LISTING_UNIT_PRICES_SQL = _listing_sql("price, price_per_sqft, carpet_area_sqft, carpet_price_per_sqft")
+LISTING_OUTLIER_MASK_SQL = _listing_sql("price_per_sqft, covered_area_sqft, is_ppsf_outlier, benchmark_price_per_sqft")
+LISTING_BUCKETS_SQL = _listing_sql("price_bucket, covered_area_bucket, bedroom_bucket")
+LISTING_FLAGS_SQL = _listing_sql(
+    "has_coordinates, has_project, has_developer, has_landmark, has_description, has_images, "
+    "is_owner_listing, is_broker_listing, is_builder_listing")
+LISTING_POSSESSION_SQL = _listing_sql("possession_month, possession_category, available_from_date")
+LISTING_AGES_SQL = _listing_sql(
+    "posted_date, listing_age_days, days_since_modified, is_stale_30d, is_stale_60d, is_stale_90d")
+LISTING_VS_LOCALITY_MEDIAN_SQL = f"""WITH {CURRENT_LISTINGS_CTE},
+med AS (
+  SELECT city_name, locality_name, quantile_disc(price, 0.5) AS locality_median_price,
+    {_sql_round('quantile_disc(benchmark_price_per_sqft, 0.5)')} AS locality_median_price_per_sqft
+  FROM master GROUP BY ALL
+)
+SELECT listing_id, city_name, locality_name, locality_median_price, locality_median_price_per_sqft,
+  CASE WHEN locality_median_price > 0 THEN
+    {_sql_round('100.0 * (price - locality_median_price) / locality_median_price')} END AS price_vs_locality_median_pct,
+  CASE WHEN locality_median_price_per_sqft > 0 THEN
+    {_sql_round('100.0 * (price_per_sqft - locality_median_price_per_sqft) / locality_median_price_per_sqft')} END
+    AS ppsf_vs_locality_median_pct
+FROM master JOIN med USING (city_name, locality_name)"""
