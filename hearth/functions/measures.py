@@ -34,9 +34,17 @@ def pct_where(cond: Column, scale: int = 2) -> Column:
     return F.round(F.lit(100.0) * count_where(cond) / F.count(F.lit(1)), scale)
 
 
+# Exact type for averaging: sums of doubles depend on summation order, which changes with the
+# partitioning; a decimal sum does not, so a rounded mean is the same on every run.
+MEAN_DECIMAL = "decimal(28,8)"
+
+
 def mean(col: Column | str, scale: int = 2) -> Column:
-    """Mean of non-NULL values, rounded half away from zero."""
-    return F.round(F.avg(_c(col)), scale)
+    """Mean of non-NULL values, rounded half away from zero, as a double.
+
+    Averaged as a decimal so the result does not depend on row order; values keep 8 decimals.
+    """
+    return F.round(F.avg(_c(col).cast(MEAN_DECIMAL)), scale).cast("double")
 
 
 def median(col: Column | str, scale: int | None = 2, accuracy: int = PERCENTILE_ACCURACY) -> Column:
