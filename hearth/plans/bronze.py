@@ -138,3 +138,45 @@ def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
     return groups.filter(F.col("copy_count") >= 2).select(
         F.col("first.file_path").alias("first_file_path"), "copy_count", "first_landed_at", "last_landed_at",
         "source_count")
+
+
+# ---- DuckDB statements of the file reports (used by tests) ---------------------------------------------
+
+_FILES = """WITH files AS (
+  SELECT f.*, s.source_name, s.city, s.source_type FROM landing_files f
+  LEFT JOIN feed_sources s ON starts_with(f.file_path, s.landing_uri)
+  WHERE f.file_size > 0
+)
+"""
+
+RAW_FILE_CHECKS_SQL = _FILES + """SELECT count(*) AS files,
+  count_if(content IS NULL OR length(trim(content)) = 0) AS raw_json_not_empty_failures,
+  count_if(city IS NULL) AS city_present_failures, count_if(file_name IS NULL) AS source_file_present_failures,
+  count_if(file_path IS NULL) AS source_path_present_failures, CAST(0 AS BIGINT) AS ingestion_time_present_failures
+FROM files"""
+
+JSON_ONLY_SCAN_SQL = _FILES + """SELECT file_path AS source_file_path, source_name, file_size AS source_file_size
+FROM files WHERE file_name LIKE '%.json'"""
+
+FAN_IN_SOURCES_SQL = _FILES + """SELECT s.source_name, s.city, s.source_type, count(f.file_path) AS file_count,
+  CAST(coalesce(sum(f.file_size), 0) AS BIGINT) AS total_bytes
+FROM feed_sources s LEFT JOIN files f USING (source_name) GROUP BY s.source_name, s.city, s.source_type"""
+
+DUPLICATE_FILE_DELIVERIES_SQL = _FILES + """SELECT arg_min(file_path, (landed_at, file_path)) AS first_file_path,
+  count(*) AS copy_count, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+  count(DISTINCT source_name) AS source_count
+FROM files GROUP BY content HAVING count(*) >= 2"""
+
+PAGE_LISTING_COUNTS_SQL = """WITH pages AS (
+  SELECT file_path, CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
+                         THEN json_extract(content, '$.resultList') END AS result_list
+  FROM landing_files WHERE file_size > 0
+), arrays AS (
+  SELECT file_path, CASE WHEN json_type(result_list) = 'ARRAY' THEN from_json(result_list, '["JSON"]') END AS arr
+  FROM pages
+)
+SELECT file_path AS source_file_path,
+  CAST(CASE WHEN len(arr) > 0 THEN len(arr) ELSE 1 END AS BIGINT) AS listing_rows,
+  CAST(CASE WHEN len(arr) > 0 THEN len(list_filter(arr, lambda x: x IS NULL OR json_type(x) = 'NULL')) ELSE 1 END
+       AS BIGINT) AS null_listing_rows
+FROM arrays"""

@@ -216,7 +216,7 @@ def listing_vs_locality_median(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---- DuckDB statement of current listings and their derived columns (used by tests) -------------------
 
-def _sql_round(expr: str, scale: int = 2) -> str:
+def sql_round(expr: str, scale: int = 2) -> str:
     """Spark rounds a double half away from zero on its shortest decimal form; so does this."""
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), {scale}) AS DOUBLE)"
 
@@ -225,7 +225,7 @@ def _sql_has_text(col: str) -> str:
     return f"coalesce(length(trim({col})) > 0, false)"
 
 
-_SQL_PPSF = f"""CASE WHEN covered_area_sqft > 0 THEN {_sql_round('price / covered_area_sqft')} ELSE {_sql_round('sqft_price')} END"""
+_SQL_PPSF = f"""CASE WHEN covered_area_sqft > 0 THEN {sql_round('price / covered_area_sqft')} ELSE {sql_round('sqft_price')} END"""
 
 # CTEs ``current`` (winning valid version per listing id) and ``listings`` (with derived columns),
 # following ``silver.CLEANED_RECORDS_CTE``. ``as_of`` is fixed at the default snapshot date.
@@ -253,7 +253,7 @@ base AS (
 ),
 listings AS (
   SELECT *,
-    CASE WHEN carpet_area_sqft > 0 THEN {_sql_round('price / carpet_area_sqft')} END AS carpet_price_per_sqft,
+    CASE WHEN carpet_area_sqft > 0 THEN {sql_round('price / carpet_area_sqft')} END AS carpet_price_per_sqft,
     coalesce(latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN -90 AND 90
       AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0), false) AS has_coordinates,
     {_sql_has_text('project_name')} AS has_project,
@@ -321,13 +321,13 @@ LISTING_AGES_SQL = _listing_sql(
 LISTING_VS_LOCALITY_MEDIAN_SQL = f"""WITH {CURRENT_LISTINGS_CTE},
 med AS (
   SELECT city_name, locality_name, quantile_disc(price, 0.5) AS locality_median_price,
-    {_sql_round('quantile_disc(benchmark_price_per_sqft, 0.5)')} AS locality_median_price_per_sqft
+    {sql_round('quantile_disc(benchmark_price_per_sqft, 0.5)')} AS locality_median_price_per_sqft
   FROM master GROUP BY ALL
 )
 SELECT listing_id, city_name, locality_name, locality_median_price, locality_median_price_per_sqft,
   CASE WHEN locality_median_price > 0 THEN
-    {_sql_round('100.0 * (price - locality_median_price) / locality_median_price')} END AS price_vs_locality_median_pct,
+    {sql_round('100.0 * (price - locality_median_price) / locality_median_price')} END AS price_vs_locality_median_pct,
   CASE WHEN locality_median_price_per_sqft > 0 THEN
-    {_sql_round('100.0 * (price_per_sqft - locality_median_price_per_sqft) / locality_median_price_per_sqft')} END
+    {sql_round('100.0 * (price_per_sqft - locality_median_price_per_sqft) / locality_median_price_per_sqft')} END
     AS ppsf_vs_locality_median_pct
 FROM master JOIN med USING (city_name, locality_name)"""

@@ -323,10 +323,10 @@ def project_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- DuckDB statements of the marts (used by tests) ---------------------------------------------------
 
-_R = gold._sql_round
+sql_round = gold.sql_round
 
 
-def _sql_mean(col: str, scale: int = 2) -> str:
+def sql_mean(col: str, scale: int = 2) -> str:
     """Exact mean rounded half away from zero, in integer arithmetic on the 8-decimal values."""
     s = f"CAST(sum(CAST({col} AS DECIMAL(28,8))) * 100000000 AS HUGEINT)"
     n = f"CAST(count({col}) AS HUGEINT)"
@@ -337,11 +337,11 @@ def _sql_mean(col: str, scale: int = 2) -> str:
 
 
 def _sql_med(col: str) -> str:
-    return _R(f"quantile_disc({col}, 0.5)")
+    return sql_round(f"quantile_disc({col}, 0.5)")
 
 
 def _sql_q(col: str, q: float) -> str:
-    return _R(f"quantile_disc({col}, {q})")
+    return sql_round(f"quantile_disc({col}, {q})")
 
 
 def _cnt(cond: str) -> str:
@@ -349,18 +349,18 @@ def _cnt(cond: str) -> str:
 
 
 def _share(cond: str) -> str:
-    return _R(f"count_if(coalesce({cond}, false)) / count(*)", 4)
+    return sql_round(f"count_if(coalesce({cond}, false)) / count(*)", 4)
 
 
 def _pct(cond: str) -> str:
-    return _R(f"100.0 * count_if(coalesce({cond}, false)) / count(*)", 2)
+    return sql_round(f"100.0 * count_if(coalesce({cond}, false)) / count(*)", 2)
 
 
-_SQL_PRICE = f"{_sql_mean('price')} AS avg_price, quantile_disc(price, 0.5) AS median_price"
+_SQL_PRICE = f"{sql_mean('price')} AS avg_price, quantile_disc(price, 0.5) AS median_price"
 _SQL_RANGE = "min(price) AS min_price, max(price) AS max_price"
-_SQL_PPSF = (f"{_sql_mean('benchmark_price_per_sqft')} AS avg_price_per_sqft, "
+_SQL_PPSF = (f"{sql_mean('benchmark_price_per_sqft')} AS avg_price_per_sqft, "
              f"{_sql_med('benchmark_price_per_sqft')} AS median_price_per_sqft")
-_SQL_AREA = (f"{_sql_mean('covered_area_sqft')} AS avg_covered_area_sqft, "
+_SQL_AREA = (f"{sql_mean('covered_area_sqft')} AS avg_covered_area_sqft, "
              f"{_sql_med('covered_area_sqft')} AS median_covered_area_sqft")
 _SQL_MIX = (f"{_cnt(chr(39).join(['possession_category = ', 'Ready to Move', '']))} AS ready_to_move_count, "
             f"{_cnt(chr(39).join(['possession_category = ', 'Under Construction', '']))} AS under_construction_count, "
@@ -374,8 +374,8 @@ _INV = "city_name, locality_name, property_type, bedrooms, bedroom_bucket"
 CITY_MEDIAN_PRICE_SQL = _W + """SELECT snapshot_date, city_name, count(*) AS listing_count,
   quantile_disc(price, 0.5) AS median_price FROM master GROUP BY snapshot_date, city_name"""
 
-CITY_PRICE_SPREAD_SQL = _W + f"""SELECT city_name, count(*) AS listing_count, {_sql_mean('price')} AS avg_price,
-  {_SQL_RANGE}, {_R('stddev_samp(price)')} AS stddev_price, {_sql_mean('benchmark_price_per_sqft')} AS avg_price_per_sqft
+CITY_PRICE_SPREAD_SQL = _W + f"""SELECT city_name, count(*) AS listing_count, {sql_mean('price')} AS avg_price,
+  {_SQL_RANGE}, {sql_round('stddev_samp(price)')} AS stddev_price, {sql_mean('benchmark_price_per_sqft')} AS avg_price_per_sqft
 FROM master GROUP BY city_name"""
 
 MARKET_INVENTORY_SQL = _W + f"""SELECT *, {_SQL_CONF} FROM (
@@ -405,8 +405,8 @@ LOCALITY_PPSF_PREMIUM_SQL = _W + f""", seg AS (
 )
 SELECT s.city_name, s.locality_name, s.property_type, s.bedrooms, s.bedroom_bucket, s.med AS median_price_per_sqft,
   c.cmed AS city_median_ppsf_for_same_segment,
-  CASE WHEN c.cmed > 0 THEN {_R('100.0 * (s.med - c.cmed) / c.cmed')} END AS locality_ppsf_premium_vs_city_pct,
-  CASE WHEN s.med > 0 THEN {_R('(s.p75 - s.p25) / s.med', 4)} END AS price_dispersion_index
+  CASE WHEN c.cmed > 0 THEN {sql_round('100.0 * (s.med - c.cmed) / c.cmed')} END AS locality_ppsf_premium_vs_city_pct,
+  CASE WHEN s.med > 0 THEN {sql_round('(s.p75 - s.p25) / s.med', 4)} END AS price_dispersion_index
 FROM seg s LEFT JOIN city c ON s.city_name = c.city_name AND s.property_type = c.property_type
   AND s.bedrooms = c.bedrooms"""
 
@@ -426,7 +426,7 @@ FROM master GROUP BY city_name, locality_name"""
 PROJECT_LISTING_COUNTS_SQL = _W + f"""SELECT city_name, locality_name, project_name, dev_id, dev_name,
   count(*) AS listing_count, count(DISTINCT owner_id) AS distinct_seller_count,
   count(DISTINCT property_type) AS property_type_count, count(DISTINCT bedrooms) AS bedroom_config_count,
-  {_SQL_RANGE}, {_sql_mean('price')} AS avg_price
+  {_SQL_RANGE}, {sql_mean('price')} AS avg_price
 FROM master WHERE coalesce(length(trim(project_name)) > 0, false)
 GROUP BY city_name, locality_name, project_name, dev_id, dev_name"""
 
@@ -434,7 +434,7 @@ FRESHNESS_SUMMARY_SQL = _W + f"""SELECT snapshot_date, city_name, locality_name,
   {_cnt('listing_age_days <= 7')} AS new_last_7d_count, {_cnt('listing_age_days <= 30')} AS new_last_30d_count,
   {_cnt('days_since_modified <= 7')} AS modified_last_7d_count, {_cnt('days_since_modified <= 30')} AS modified_last_30d_count,
   {_cnt('is_stale_30d')} AS stale_30d_count, {_cnt('is_stale_60d')} AS stale_60d_count, {_cnt('is_stale_90d')} AS stale_90d_count,
-  {_sql_mean('listing_age_days')} AS avg_listing_age_days,
+  {sql_mean('listing_age_days')} AS avg_listing_age_days,
   quantile_disc(listing_age_days, 0.5) AS median_listing_age_days,
   quantile_disc(days_since_modified, 0.5) AS median_days_since_modified,
   {_share('listing_age_days <= 30')} AS new_30d_share, {_share('is_stale_60d')} AS stale_60d_share,

@@ -15,6 +15,7 @@ from hearth.functions.measures import mean, pct_where
 from hearth.operators.groups import broadcast_if_small
 from hearth.operators.quality import FAILED, FAILED_COUNT, IS_VALID
 from hearth.plans import gold, silver
+from hearth.plans.marts import sql_mean, sql_round
 
 c = F.col
 
@@ -133,3 +134,62 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_source = failing.groupBy("source_name").agg(F.count(F.lit(1)).alias("quarantined_records"))
     return per_rule.join(broadcast_if_small(per_source), "source_name", "left")
 
+
+
+# ---- DuckDB statements of the reports (used by tests) ------------------------------------------------
+
+_VALID = f"WITH {silver.CLEANED_RECORDS_CTE},\nvalid AS (SELECT * FROM judged WHERE is_valid)\n"
+_ORDER = ("modified_ts DESC NULLS LAST, ingestion_time DESC NULLS LAST, enc_id DESC NULLS LAST, "
+          "source_file_path DESC NULLS LAST, record_id DESC NULLS LAST")
+
+LISTING_VERSION_HISTORY_SQL = _VALID + f"""SELECT listing_id, count(DISTINCT record_id) AS versions,
+  min(modified_ts) AS first_modified_ts, max(modified_ts) AS last_modified_ts,
+  arg_max(price, rn) AS first_price, arg_min(price, rn) AS current_price,
+  count(DISTINCT price) AS distinct_prices,
+  CASE WHEN arg_max(price, rn) <> 0 THEN
+    {sql_round('100.0 * (arg_min(price, rn) - arg_max(price, rn)) / arg_max(price, rn)')} END AS price_change_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY {_ORDER}) AS rn FROM valid)
+GROUP BY listing_id"""
+
+TOP_SELLERS_BY_CITY_SQL = f"WITH {gold.CURRENT_LISTINGS_CTE}\n" + """, totals AS (
+  SELECT city_name, count(*) AS total FROM master GROUP BY city_name
+), sellers AS (
+  SELECT city_name, owner_id, count(*) AS listing_count FROM master WHERE owner_id IS NOT NULL
+  GROUP BY city_name, owner_id
+)
+SELECT city_name, CAST(seller_rank AS INTEGER) AS seller_rank, owner_id, listing_count,
+  """ + sql_round("listing_count / total", 4) + """ AS share_of_city
+FROM (SELECT s.*, t.total, row_number() OVER (PARTITION BY s.city_name ORDER BY listing_count DESC, owner_id)
+        AS seller_rank FROM sellers s JOIN totals t USING (city_name))
+WHERE seller_rank <= 10"""
+
+CITY_LOCALITY_ROLLUP_SQL = f"WITH {gold.CURRENT_LISTINGS_CTE}\n" + f"""SELECT
+  CASE grouping(city_name, locality_name) WHEN 0 THEN 'locality' WHEN 1 THEN 'city' ELSE 'all' END AS level,
+  city_name, locality_name, count(*) AS listing_count, {sql_mean('price')} AS avg_price
+FROM master GROUP BY ROLLUP (city_name, locality_name)"""
+
+PRICE_BUCKET_PIVOT_SQL = f"WITH {gold.CURRENT_LISTINGS_CTE}\n" + "SELECT city_name, " + ", ".join(
+    f"count_if(price_bucket = '{label}') AS {name}"
+    for label, name in zip(derive.PRICE_LABELS, PRICE_BAND_COLUMNS)) + ", count(*) AS listing_count FROM master GROUP BY city_name"
+
+NEW_LISTINGS_WEEKLY_SQL = f"WITH {gold.CURRENT_LISTINGS_CTE}\n" + """SELECT *, sum(new_listings) OVER (
+    PARTITION BY city_name ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT
+    AS cumulative_listings
+FROM (SELECT city_name, CAST(date_trunc('week', posted_date) AS DATE) AS week_start, count(*) AS new_listings
+      FROM master WHERE posted_date IS NOT NULL GROUP BY ALL)"""
+
+LISTING_COMPLETENESS_BY_SOURCE_SQL = f"WITH {silver.CLEANED_RECORDS_CTE}\n" + f"""SELECT source_name, count(*) AS records,
+  {sql_round('100.0 * count_if(listing_id IS NOT NULL) / count(*)')} AS pct_with_listing_id,
+  {sql_round('100.0 * count_if(price IS NOT NULL) / count(*)')} AS pct_with_price,
+  {sql_round('100.0 * count_if(coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0), false)) / count(*)')} AS pct_with_coordinates,
+  {sql_round('100.0 * count_if(coalesce(image_count > 0, false)) / count(*)')} AS pct_with_images,
+  {sql_round('100.0 * count_if(is_valid) / count(*)')} AS pct_valid
+FROM records_once GROUP BY source_name"""
+
+QUARANTINE_SUMMARY_SQL = f"WITH {silver.CLEANED_RECORDS_CTE}\n" + """, bad AS (
+  SELECT * FROM records_once WHERE failed_expectation_count > 0
+)
+SELECT b.source_name, rule_name, count(*) AS failed_records, any_value(q.quarantined_records) AS quarantined_records
+FROM (SELECT source_name, unnest(failed_expectations) AS rule_name FROM bad) b
+JOIN (SELECT source_name, count(*) AS quarantined_records FROM bad GROUP BY source_name) q USING (source_name)
+GROUP BY b.source_name, rule_name"""
