@@ -57,14 +57,15 @@ _PROJECTS = ("project_name", "distinct_project_count")
 _DEVELOPERS = ("dev_id", "distinct_developer_count")
 _SELLERS = ("owner_id", "distinct_seller_count")
 
-_COUNT = F.count(F.lit(1)).alias("listing_count")
+def _count() -> Column:
+    return F.count(F.lit(1)).alias("listing_count")
 
 
 def city_summary(master: DataFrame) -> DataFrame:
     """Per city: counts, distinct counts, price/ppsf/area statistics, type, possession, seller and
     furnishing mix, and coverage percentages (28 columns)."""
     return master.groupBy("snapshot_date", "city_name").agg(
-        _COUNT,
+        _count(),
         F.count_distinct("locality_name").alias("locality_count"),
         *_distinct(_PROJECTS, _DEVELOPERS, _SELLERS),
         *_price(), *_range(), *_ppsf(), *_area(),
@@ -86,7 +87,7 @@ def locality_summary(master: DataFrame) -> DataFrame:
     coverage percentages (27 columns)."""
     q = measures.quantiles("price", (0.25, 0.75))
     return master.groupBy("snapshot_date", *LOCALITY_KEYS).agg(
-        _COUNT,
+        _count(),
         *_distinct(_PROJECTS, _DEVELOPERS, _SELLERS),
         *_price(),
         F.round(q[0], 2).alias("p25_price"), F.round(q[1], 2).alias("p75_price"),
@@ -114,7 +115,7 @@ def _confidence(df: DataFrame) -> DataFrame:
 def market_inventory(master: DataFrame) -> DataFrame:
     """Per locality segment: price, ppsf, area, possession and seller mix, benchmark confidence."""
     df = master.groupBy("snapshot_date", *INVENTORY_KEYS).agg(
-        _COUNT, *_distinct(_SELLERS, _PROJECTS), *_price(), *_ppsf(), *_area(), *_mix())
+        _count(), *_distinct(_SELLERS, _PROJECTS), *_price(), *_ppsf(), *_area(), *_mix())
     return _confidence(df).select(
         "snapshot_date", *INVENTORY_KEYS, "listing_count", "distinct_seller_count", "distinct_project_count",
         "avg_price", "median_price", "avg_price_per_sqft", "median_price_per_sqft", "avg_covered_area_sqft",
@@ -130,7 +131,7 @@ def price_benchmark(master: DataFrame) -> DataFrame:
     segment city-wide (from listings, not from locality medians), dispersion and confidence."""
     q = measures.quantiles("benchmark_price_per_sqft", (0.10, 0.25, 0.5, 0.75, 0.90))
     segment = master.groupBy("snapshot_date", *INVENTORY_KEYS).agg(
-        _COUNT, *_price(), measures.stddev("price").alias("stddev_price"), *_range(),
+        _count(), *_price(), measures.stddev("price").alias("stddev_price"), *_range(),
         mean("benchmark_price_per_sqft").alias("avg_price_per_sqft"),
         q.alias("__q"))
     segment = segment.select(
@@ -163,7 +164,7 @@ PROJECT_KEYS = ("city_name", "locality_name", "project_name", "dev_id", "dev_nam
 def project_summary(master: DataFrame) -> DataFrame:
     """Listings naming a project, per locality, project and developer (24 columns)."""
     return master.filter(has_text(c("project_name"))).groupBy("snapshot_date", *PROJECT_KEYS).agg(
-        _COUNT,
+        _count(),
         *_distinct(_SELLERS, ("property_type", "property_type_count"), ("bedrooms", "bedroom_config_count")),
         *_price(), *_range(), *_ppsf(), *_area(), *_mix(),
         pct_where(c("has_coordinates")).alias("pct_with_coordinates"),
@@ -174,7 +175,7 @@ def freshness_summary_mart(master: DataFrame) -> DataFrame:
     """Per locality: new, recently modified and stale counts, ages and shares (17 columns)."""
     age, modified = c("listing_age_days"), c("days_since_modified")
     return master.groupBy("snapshot_date", *LOCALITY_KEYS).agg(
-        _COUNT,
+        _count(),
         count_where(age <= 7).alias("new_last_7d_count"),
         count_where(age <= 30).alias("new_last_30d_count"),
         count_where(modified <= 7).alias("modified_last_7d_count"),
@@ -209,7 +210,7 @@ def quality_coverage_mart(master: DataFrame) -> DataFrame:
         has_text(c("company_name")), ~c("is_ppsf_outlier"),
     )
     df = master.groupBy("snapshot_date", *LOCALITY_KEYS).agg(
-        _COUNT, *[pct_where(t).alias(name) for t, name in zip(tests, COVERAGE_COLUMNS)])
+        _count(), *[pct_where(t).alias(name) for t, name in zip(tests, COVERAGE_COLUMNS)])
     df = df.withColumn("quality_score", derive.coverage_score(list(COVERAGE_COLUMNS)))
     return df.withColumn("quality_band", derive.score_band(c("quality_score")))
 
@@ -234,13 +235,13 @@ def _current(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None =
 def city_median_price(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """Median asking price per city over current valid listings."""
     return (_current(spark, tables_dir, as_of).groupBy("snapshot_date", "city_name")
-            .agg(_COUNT, median("price").alias("median_price")))
+            .agg(_count(), median("price").alias("median_price")))
 
 
 def city_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average, range and spread of asking prices per city."""
     return _current(spark, tables_dir).groupBy("city_name").agg(
-        _COUNT, mean("price").alias("avg_price"), *_range(), measures.stddev("price").alias("stddev_price"),
+        _count(), mean("price").alias("avg_price"), *_range(), measures.stddev("price").alias("stddev_price"),
         mean("benchmark_price_per_sqft").alias("avg_price_per_sqft"))
 
 
@@ -275,13 +276,13 @@ def quality_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median price and benchmark ppsf per locality segment of property type and bedrooms."""
     return _current(spark, tables_dir).groupBy(*gold.SEGMENT_KEYS).agg(
-        _COUNT, median("price").alias("segment_median_price"),
+        _count(), median("price").alias("segment_median_price"),
         median("benchmark_price_per_sqft").alias("segment_median_price_per_sqft"))
 
 
 def segment_benchmark_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark confidence of each locality segment from its sample size."""
-    df = _current(spark, tables_dir).groupBy(*INVENTORY_KEYS).agg(_COUNT)
+    df = _current(spark, tables_dir).groupBy(*INVENTORY_KEYS).agg(_count())
     return _confidence(df)
 
 
@@ -304,7 +305,7 @@ def locality_ppsf_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 def locality_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings and distinct projects, developers and sellers per locality."""
     return _current(spark, tables_dir).groupBy(*LOCALITY_KEYS).agg(
-        _COUNT, *_distinct(_PROJECTS, _DEVELOPERS, _SELLERS))
+        _count(), *_distinct(_PROJECTS, _DEVELOPERS, _SELLERS))
 
 
 def locality_mix_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

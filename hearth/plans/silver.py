@@ -63,9 +63,6 @@ def listing_rules() -> list[quality.Rule]:
     ]
 
 
-RULE_NAMES = tuple(r.name for r in listing_rules())
-
-
 def judge(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows plus ``failed_expectations``, ``failed_expectation_count`` and ``is_valid``."""
     return quality.evaluate_rules(cleaned, listing_rules())
