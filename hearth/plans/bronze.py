@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearth.operators import quality
 from hearth.operators.nested import explode_records, parse_envelope, project_fields
 from hearth.plans import fields
-from hearth.session import use_utc
+from hearth.session import prepare_session
 from hearth.sources.files import attach_source, name_matches
 from hearth.sources.tables import load
 
@@ -72,7 +72,7 @@ def page_counts(raw: DataFrame) -> DataFrame:
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing-file inventory (file frame columns plus ``landed_at``)."""
-    use_utc(spark)
+    prepare_session(spark)
     return load(spark, tables_dir, "landing_files")
 
 

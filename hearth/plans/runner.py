@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import quality
 from hearth.plans import bronze, gold, marts, silver
-from hearth.session import scratch_path, use_utc
+from hearth.session import scratch_path, prepare_session
 from hearth.sources.layers import Layout, append_layer, has_data, publish_snapshot, read_layer
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -89,7 +89,7 @@ def table_counts(spark: SparkSession, layout: Layout, tables=TABLE_ORDER) -> Dat
 def full_refresh(spark: SparkSession, files: DataFrame, sources: DataFrame, root: str,
                  as_of: dt.date | str | None = gold.DEFAULT_AS_OF) -> DataFrame:
     """Run ingestion and the gold refresh under ``root``; return the row count of every table."""
-    use_utc(spark)
+    prepare_session(spark)
     layout = Layout(root)
     ingest(spark, files, sources, layout)
     refresh_gold(spark, layout, as_of)
@@ -104,7 +104,7 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the record feed into a silver table, then rebuild the master and all marts from it."""
-    use_utc(spark)
+    prepare_session(spark)
     layout = Layout(scratch_path(spark, "gold-refresh"))
     valid, _ = silver.route(silver.judge(silver.cleaned_records(spark, tables_dir)))
     append_layer(valid, layout.table(SILVER, VALIDATED))

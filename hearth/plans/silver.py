@@ -15,7 +15,7 @@ from hearth.operators import quality
 from hearth.operators.columns import apply_to_columns
 from hearth.operators.quality import optional, required
 from hearth.plans import fields
-from hearth.session import use_utc
+from hearth.session import prepare_session
 from hearth.sources.tables import load
 
 
@@ -78,7 +78,7 @@ def route(judged: DataFrame, now: Column | None = None) -> tuple[DataFrame, Data
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered listing records (flat rows with lineage and a delivery ``record_id``)."""
-    use_utc(spark)
+    prepare_session(spark)
     return load(spark, tables_dir, "listing_records")
 
 

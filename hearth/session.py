@@ -14,9 +14,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: day boundaries, ages and parsed times depend on it."""
+def prepare_session(spark: SparkSession) -> None:
+    """Settings the listing jobs rely on.
+
+    * The session time zone is UTC: day boundaries, ages and parsed times depend on it.
+    * Constraint propagation is off: the cleaning stages build long chains of aliased expressions
+      over ~80 columns, and inferring constraints through them can take the optimizer minutes on
+      small in-memory inputs, while the jobs' explicit filters already reach the scans.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from hearth.operators import quality
 from hearth.plans import bronze, silver
 from hearth.plans.runner import BRONZE, CLEANED, FLAT, QUARANTINE, RAW, SILVER, VALIDATED
-from hearth.session import use_utc
+from hearth.session import prepare_session
 from hearth.sources.files import scan_files
 from hearth.sources.layers import Layout, read_layer_stream
 
@@ -40,7 +40,7 @@ def stream_landing(spark: SparkSession, landing_root: str, sources: DataFrame, l
     (reported as observed metrics ``raw_checks``) without dropping rows. ``ingestion_time`` is the
     micro-batch clock.
     """
-    use_utc(spark)
+    prepare_session(spark)
     files = scan_files(spark, landing_root, glob, streaming=True, max_files_per_trigger=max_files_per_trigger)
     raw = quality.observe_stream_expectations(bronze.raw_rows(files, sources), bronze.raw_checks(), "raw_checks")
     return run_append(raw, layout.table(BRONZE, RAW), layout.checkpoint(RAW))
@@ -64,7 +64,7 @@ def stream_bronze_to_silver(spark: SparkSession, landing_root: str, sources: Dat
     Each table is appended by its own checkpointed stream reading the previous table's new rows,
     so a new file adds only its own rows downstream and a restart repeats nothing.
     """
-    use_utc(spark)
+    prepare_session(spark)
     report = {"raw": stream_landing(spark, landing_root, sources, layout, glob, max_files_per_trigger)}
     raw_s = raw_schema(spark)
     flat_s = _schema_of(spark, raw_s, bronze.flatten_pages)
