@@ -13,6 +13,10 @@ NULL_TOKENS = ("", "null", "none", "na", "n/a")
 
 # Java regex whitespace class (space, tab, LF, CR, VT, FF); a no-break space is not included.
 _WS_RUN = r"\s+"
+# The same runs, minus single spaces (already what they would become): replacing only runs of two
+# or more and lone non-space whitespace gives the identical result with far fewer replacements in
+# prose, where most whitespace is single spaces.
+_WS_TO_COLLAPSE = r"\s{2,}|[\t\n\x0B\f\r]"
 # A lower-case line-break tag: <br>, <br/>, <br />, <br   >.
 _BR_TAG = r"<br\s*/?>"
 # Whole-number text: optional sign and decimal digits.
@@ -38,7 +42,7 @@ def clean_text(col: Column | str) -> Column:
     'null' followed by a newline stays the word 'null'. Idempotent.
     """
     c = null_tokens(col)
-    return F.trim(F.regexp_replace(c, _WS_RUN, " "))
+    return F.trim(F.regexp_replace(c, _WS_TO_COLLAPSE, " "))
 
 
 def clean_url(col: Column | str) -> Column:
@@ -54,7 +58,7 @@ def clean_address(col: Column | str) -> Column:
 def clean_description(col: Column | str) -> Column:
     """Lower-case <br> tags become a space, then whitespace runs collapse; no trim afterwards."""
     c = F.regexp_replace(_c(col), _BR_TAG, " ")
-    return F.regexp_replace(c, _WS_RUN, " ")
+    return F.regexp_replace(c, _WS_TO_COLLAPSE, " ")
 
 
 def title_case(col: Column | str) -> Column:

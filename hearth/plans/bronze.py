@@ -15,7 +15,7 @@ from hearth.operators.nested import explode_records, parse_envelope, project_fie
 from hearth.plans import fields
 from hearth.session import prepare_session
 from hearth.sources.files import attach_source, name_matches
-from hearth.sources.tables import load
+from hearth.sources.tables import load, spread
 
 RAW_COLUMNS = ("raw_json", "source_file_name", "source_file_path", "source_file_size", "source_mod_time",
                "city", "source_name", "source_type", "ingestion_time")
@@ -73,7 +73,7 @@ def page_counts(raw: DataFrame) -> DataFrame:
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing-file inventory (file frame columns plus ``landed_at``)."""
     prepare_session(spark)
-    return load(spark, tables_dir, "landing_files")
+    return spread(load(spark, tables_dir, "landing_files"))
 
 
 def feed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

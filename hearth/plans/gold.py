@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions import arrays, dates, derive, measures, text
-from hearth.operators.groups import with_group_stats
+from hearth.operators.groups import broadcast_if_small, join_on_keys, with_group_stats
 from hearth.operators.latest import latest_per_key
 from hearth.plans import fields, silver
+from hearth.session import materialize
 
 # Default snapshot date of the published marts.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -56,12 +57,24 @@ def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.judge(silver.clean_listings(silver.records(spark, tables_dir))).filter(F.col("is_valid"))
 
 
+# Version order as struct fields: Spark orders structs field by field with NULL lowest, so the
+# max() of this struct is the first version under ``version_order`` (latest first, NULLs last).
+VERSION_FIELDS = ("modified_ts", "ingestion_time", "enc_id", "source_file_path", "record_id")
+
+
 def current_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Winning valid version per listing id, with the number of distinct valid deliveries."""
+    """Winning valid version per listing id, with the number of distinct valid deliveries.
+
+    One grouped aggregate: the winner is the max of the version-order struct and the version count a
+    distinct count, both combined per map task before the shuffle, so a listing delivered very many
+    times never gathers its rows in one task and the feed is scanned once.
+    """
     valid = valid_records(spark, tables_dir)
-    winners = current_versions(valid).select("listing_id", "record_id", "modified_ts", "ingestion_time")
-    versions = valid.groupBy("listing_id").agg(F.count_distinct("record_id").alias("valid_versions"))
-    return winners.join(versions, "listing_id", "inner")
+    agg = valid.groupBy("listing_id").agg(
+        F.max(F.struct(*[F.col(f) for f in VERSION_FIELDS])).alias("w"),
+        F.count_distinct("record_id").alias("valid_versions"))
+    return agg.select("listing_id", F.col("w.record_id").alias("record_id"), F.col("w.modified_ts").alias("modified_ts"),
+                      F.col("w.ingestion_time").alias("ingestion_time"), "valid_versions")
 
 
 # ---- the listing master --------------------------------------------------------------------------
@@ -137,16 +150,19 @@ def enrich(current: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF,
 
 
 def with_locality_medians(df: DataFrame) -> DataFrame:
-    """Locality and segment medians of price and benchmark ppsf, plus gaps to the locality ones."""
-    df = with_group_stats(df, LOCALITY_KEYS, [
+    """Locality and segment medians of price and benchmark ppsf, plus gaps to the locality ones.
+
+    Both median tables are aggregated from ``df`` itself and joined back on their keys.
+    """
+    locality = df.groupBy(*LOCALITY_KEYS).agg(
         measures.median("price").alias("locality_median_price"),
-        measures.median("benchmark_price_per_sqft").alias("locality_median_price_per_sqft"),
-    ])
-    df = with_group_stats(df, SEGMENT_KEYS, [
+        measures.median("benchmark_price_per_sqft").alias("locality_median_price_per_sqft"))
+    segment = df.groupBy(*SEGMENT_KEYS).agg(
         measures.median("price").alias("segment_median_price"),
-        measures.median("benchmark_price_per_sqft").alias("segment_median_price_per_sqft"),
-    ])
-    return df.withColumns({
+        measures.median("benchmark_price_per_sqft").alias("segment_median_price_per_sqft"))
+    out = join_on_keys(df, broadcast_if_small(locality), LOCALITY_KEYS, "left", null_safe=True)
+    out = join_on_keys(out, broadcast_if_small(segment), SEGMENT_KEYS, "left", null_safe=True)
+    return out.withColumns({
         "price_vs_locality_median_pct": derive.pct_difference(F.col("price"), F.col("locality_median_price")),
         "ppsf_vs_locality_median_pct": derive.pct_difference(F.col("price_per_sqft"),
                                                              F.col("locality_median_price_per_sqft")),
@@ -154,8 +170,14 @@ def with_locality_medians(df: DataFrame) -> DataFrame:
 
 
 def listing_master(validated: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
-    """The current listing master: winning versions, derived columns and locality medians."""
-    return with_locality_medians(enrich(current_versions(validated), as_of))
+    """The current listing master: winning versions, derived columns and locality medians.
+
+    The per-listing part is written once to the shared checkpoint folder; the median aggregates
+    read only their key and value columns from it and are joined back (broadcast after a size
+    check), so the deduplication shuffle runs once and the wide rows are never shuffled again.
+    """
+    base = materialize(enrich(current_versions(validated), as_of), "listing-master-base")
+    return with_locality_medians(base)
 
 
 def current_listings(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
@@ -167,7 +189,7 @@ def current_listings(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 
 def listing_master_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full current listing master of the record feed."""
-    return with_locality_medians(current_listings(spark, tables_dir))
+    return listing_master(valid_records(spark, tables_dir))
 
 
 def listing_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,16 +19,14 @@ from hearth.plans.marts import sql_mean, sql_round
 
 c = F.col
 
-# Rank order of versions (latest first, NULLs last) as struct fields: under Spark's struct
-# ordering NULL sorts lowest, so max() of this struct is the current version and min() the oldest.
-_VERSION_FIELDS = ("modified_ts", "ingestion_time", "enc_id", "source_file_path", "record_id")
 
 
 def listing_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing id: valid versions, modified-time span, and the price move from the oldest
-    version to the current one."""
+    version to the current one. The max of the version-order struct is the current version and its
+    min the oldest (the last under the same order, where NULLs sort last)."""
     valid = gold.valid_records(spark, tables_dir)
-    ranked = F.struct(*[c(f) for f in _VERSION_FIELDS], c("price").alias("price"))
+    ranked = F.struct(*[c(f) for f in gold.VERSION_FIELDS], c("price").alias("price"))
     agg = valid.groupBy("listing_id").agg(
         F.count_distinct("record_id").alias("versions"),
         F.min("modified_ts").alias("first_modified_ts"),

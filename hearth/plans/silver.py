@@ -16,7 +16,7 @@ from hearth.operators.columns import apply_to_columns
 from hearth.operators.quality import optional, required
 from hearth.plans import fields
 from hearth.session import prepare_session
-from hearth.sources.tables import load
+from hearth.sources.tables import load, spread
 
 
 def clean_listings(flat: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def route(judged: DataFrame, now: Column | None = None) -> tuple[DataFrame, Data
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered listing records (flat rows with lineage and a delivery ``record_id``)."""
     prepare_session(spark)
-    return load(spark, tables_dir, "listing_records")
+    return spread(load(spark, tables_dir, "listing_records"))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

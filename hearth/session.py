@@ -52,11 +52,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a frame reading it.
 
-    Used where a result feeds several later steps, so it is computed once and survives the loss
-    of executors without recomputing its whole lineage.
+    Used where a result feeds several later steps: it is computed once, later reads prune columns
+    and push filters into the files, and losing executors does not recompute its whole lineage.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
