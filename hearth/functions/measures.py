@@ -47,12 +47,22 @@ def mean(col: Column | str, scale: int = 2) -> Column:
     return F.round(F.avg(_c(col).cast(MEAN_DECIMAL)), scale).cast("double")
 
 
-def median(col: Column | str, scale: int | None = 2, accuracy: int = PERCENTILE_ACCURACY) -> Column:
-    """Lower (discrete) median: the smallest value with at least half of the values at or below it."""
-    m = F.percentile_approx(_c(col), 0.5, accuracy)
+def median(col: str, scale: int | None = 2, accuracy: int = PERCENTILE_ACCURACY,
+           exact: bool = False) -> Column:
+    """Lower (discrete) median: the smallest value with at least half of the values at or below it.
+
+    ``exact=True`` uses ``percentile_disc``, which sorts each group's values in one task; keep it for
+    groups of bounded size (the sketch is exact up to ``accuracy`` values anyway).
+    """
+    m = discrete_percentile(col, 0.5) if exact else F.percentile_approx(_c(col), 0.5, accuracy)
     return F.round(m, scale) if scale is not None else m
 
 
+def discrete_percentile(col: str, fraction: float) -> Column:
+    """Exact discrete percentile (``percentile_disc``) of a named column within each group."""
+    return F.expr(f"percentile_disc({float(fraction)}) WITHIN GROUP (ORDER BY `{col}`)")
+
+
 def quantiles(col: Column | str, fractions: Sequence[float], accuracy: int = PERCENTILE_ACCURACY) -> Column:
     """One sketch for several discrete percentiles of the same column; returns an array."""
     return F.percentile_approx(_c(col), list(fractions), accuracy)

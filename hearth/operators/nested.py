@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def parse_envelope(df: DataFrame, col: str, schema: StructType, into: str = "doc") -> DataFrame:
+def parse_envelope(df: DataFrame, col: str, schema: StructType, into: str = "doc",
+                   malformed_col: str | None = None) -> DataFrame:
     """Parse JSON text in ``col`` against a fixed schema into struct column ``into``.
 
     Permissive: malformed text yields a struct of NULLs, a value of the wrong JSON type nulls only
-    that field, and unknown keys are ignored. Line breaks inside the document do not matter.
+    that field, and unknown keys are ignored. Line breaks inside the document do not matter. With
+    ``malformed_col``, a boolean column marks text that is not valid JSON at all, so bad pages can
+    be told apart from pages that merely lack the expected keys.
     """
-    return df.withColumn(into, F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}))
+    out = df.withColumn(into, F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}))
+    if malformed_col:
+        out = out.withColumn(malformed_col, F.col(col).isNotNull() & F.try_parse_json(F.col(col)).isNull())
+    return out
 
 
 def explode_records(df: DataFrame, array_col: Column | str, into: str = "record",

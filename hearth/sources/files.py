@@ -66,6 +66,18 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None, streamin
     return _file_frame(reader.load(root), qualified_root)
 
 
+def fan_in(frames: list[DataFrame]) -> DataFrame:
+    """Append several sources' rows into one frame by column name, keeping duplicates (UNION ALL).
+
+    Used for landing areas under different roots; each keeps its own scan (and, when streamed, its
+    own checkpoint and output folder), and readers union the results.
+    """
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def glob_to_regex(glob: str) -> str:
     """A file-name glob (``*``, ``?``, ``[...]``) as an anchored Java regex."""
     out, i = [], 0

@@ -128,3 +128,16 @@ def test_confidence_and_lower_median(spark):
 def test_stale_flags_boundaries(spark):
     df = spark.createDataFrame([(30,), (31,), (None,)], "age int")
     assert [r[0] for r in df.select(F.col("age") > 30).collect()] == [False, True, None]
+
+
+def test_exact_median_and_malformed_flag(spark):
+    from hearth.operators.nested import parse_envelope
+    from hearth.plans import fields
+    from hearth.sources.files import fan_in
+    vals = spark.createDataFrame([(g, v) for g in ("a", "b") for v in (1, 2, 3, 4)], "g string, v long")
+    got = {r["g"]: r["m"] for r in vals.groupBy("g").agg(measures.median("v", exact=True).alias("m")).collect()}
+    assert got == {"a": 2, "b": 2}
+    pages = spark.createDataFrame([('{"resultList": [',), ("{}",), (None,)], "t string")
+    flags = [r["bad"] for r in parse_envelope(pages, "t", fields.page_schema(), malformed_col="bad").collect()]
+    assert flags == [True, False, False]
+    assert fan_in([vals, vals]).count() == 16
