@@ -20,7 +20,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged."""
+    """``broadcast(small)`` when it has at most ``max_rows`` rows, else ``small`` unchanged.
+
+    The check runs ``small``, so use it on inputs that are cheap to count: configuration tables and
+    aggregates over materialized tables. A lazily computed aggregate is better left to adaptive
+    execution, which switches a join to broadcast from the measured size of its shuffle.
+    """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

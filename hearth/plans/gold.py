@@ -225,7 +225,14 @@ def listing_ages(spark: SparkSession, tables_dir: str, as_of: dt.date | str | No
 
 
 def listing_vs_locality_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = with_group_stats(current_listings(spark, tables_dir), LOCALITY_KEYS, [
+    """Locality medians attached to each current listing, with the listing's gap to them.
+
+    The needed columns of the current listings are written once; the median aggregate and the
+    join back both read that table.
+    """
+    cols = ("listing_id", *LOCALITY_KEYS, "price", "price_per_sqft", "benchmark_price_per_sqft")
+    current = materialize(current_listings(spark, tables_dir).select(*cols), "locality-median-input")
+    df = with_group_stats(current, LOCALITY_KEYS, [
         measures.median("price").alias("locality_median_price"),
         measures.median("benchmark_price_per_sqft").alias("locality_median_price_per_sqft"),
     ])

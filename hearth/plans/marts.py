@@ -19,6 +19,7 @@ from hearth.functions.text import has_text
 from hearth.operators.groups import compare_to_parent
 from hearth.plans import gold
 from hearth.plans.gold import DEFAULT_AS_OF, INVENTORY_KEYS, LOCALITY_KEYS
+from hearth.session import materialize
 
 c = F.col
 
@@ -232,6 +233,14 @@ def _current(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None =
     return gold.current_listings(spark, tables_dir, as_of)
 
 
+BENCHMARK_COLUMNS = ("snapshot_date", *INVENTORY_KEYS, "price", "benchmark_price_per_sqft")
+
+
+def _current_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark's inputs, written once: segment and city-segment aggregates both read them."""
+    return materialize(_current(spark, tables_dir).select(*BENCHMARK_COLUMNS), "benchmark-input")
+
+
 def city_median_price(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """Median asking price per city over current valid listings."""
     return (_current(spark, tables_dir, as_of).groupBy("snapshot_date", "city_name")
@@ -258,7 +267,7 @@ def market_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return price_benchmark(_current(spark, tables_dir))
+    return price_benchmark(_current_for_benchmark(spark, tables_dir))
 
 
 def project_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,7 +306,7 @@ def segment_ppsf_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locality_ppsf_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each locality segment's median ppsf against the same segment city-wide, and its spread."""
-    return price_benchmark(_current(spark, tables_dir)).select(
+    return price_benchmark(_current_for_benchmark(spark, tables_dir)).select(
         *INVENTORY_KEYS, "median_price_per_sqft", "city_median_ppsf_for_same_segment",
         "locality_ppsf_premium_vs_city_pct", "price_dispersion_index")
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from hearth.functions import derive, dates
 from hearth.functions.measures import mean, pct_where
-from hearth.operators.groups import broadcast_if_small
 from hearth.operators.quality import FAILED, FAILED_COUNT, IS_VALID
 from hearth.plans import gold, silver
 from hearth.plans.marts import sql_mean, sql_round
+from hearth.session import materialize
 
 c = F.col
 
@@ -55,14 +55,22 @@ def approx_distinct_sellers_by_city(spark: SparkSession, tables_dir: str,
 
 
 def top_sellers_by_city(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` sellers with most current listings per city (ties to the smaller seller id)."""
-    current = gold.current_listings(spark, tables_dir).select("city_name", "owner_id")
-    totals = current.groupBy("city_name").agg(F.count(F.lit(1)).alias("__city_total"))
-    sellers = current.filter(c("owner_id").isNotNull()).groupBy("city_name", "owner_id").agg(
-        F.count(F.lit(1)).alias("listing_count"))
-    w = Window.partitionBy("city_name").orderBy(c("listing_count").desc(), c("owner_id").asc())
-    top = sellers.withColumn("seller_rank", F.row_number().over(w)).filter(c("seller_rank") <= k)
-    top = top.join(broadcast_if_small(totals), "city_name", "left")
+    """The ``k`` sellers with most current listings per city (ties to the smaller seller id).
+
+    One aggregate per (city, seller), the NULL seller included, is written once and feeds both the
+    city totals and the ranking, so the current listings are computed once; the ranking keeps ``k``
+    rows per city in each task before its shuffle.
+    """
+    per_seller = materialize(gold.current_listings(spark, tables_dir).groupBy("city_name", "owner_id").agg(
+        F.count(F.lit(1)).alias("listing_count")), "seller-counts")
+    totals = per_seller.groupBy("city_name").agg(F.sum("listing_count").alias("__city_total"))
+    # The NULL seller ranks after every real seller, so dropping it after ranking leaves ranks 1..k
+    # of real sellers; filtering it first would diverge from the totals branch and repeat the scan.
+    w = Window.partitionBy("city_name").orderBy(c("owner_id").isNull(), c("listing_count").desc(),
+                                                c("owner_id").asc())
+    top = (per_seller.withColumn("seller_rank", F.row_number().over(w))
+           .filter((c("seller_rank") <= k) & c("owner_id").isNotNull()))
+    top = top.join(totals, "city_name", "left")
     return top.select("city_name", c("seller_rank").cast("int").alias("seller_rank"), "owner_id", "listing_count",
                       F.round(c("listing_count") / c("__city_total"), 4).alias("share_of_city"))
 
@@ -123,15 +131,22 @@ def listing_completeness_by_source(spark: SparkSession, tables_dir: str) -> Data
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined records per source and failed rule, with the source's quarantined total."""
+    """Quarantined records per source and failed rule, with the source's quarantined total.
+
+    Each failing record contributes one row per failed rule plus one marker row (NULL rule); a
+    single aggregate then yields the per-rule counts and, from the markers, the per-source totals,
+    spread over each source's few rule rows by a window.
+    """
     judged = silver.judge(silver.clean_listings(silver.records(spark, tables_dir)))
     failing = silver.distinct_records(
         judged.filter(c(FAILED_COUNT) > 0).select("record_id", "source_name", FAILED))
-    per_rule = (failing.select("source_name", F.explode(FAILED).alias("rule_name"))
-                .groupBy("source_name", "rule_name").agg(F.count(F.lit(1)).alias("failed_records")))
-    per_source = failing.groupBy("source_name").agg(F.count(F.lit(1)).alias("quarantined_records"))
-    return per_rule.join(broadcast_if_small(per_source), "source_name", "left")
-
+    rules = F.concat(c(FAILED), F.array(F.lit(None).cast("string")))
+    counts = (failing.select("source_name", F.explode(rules).alias("rule_name"))
+              .groupBy("source_name", "rule_name").agg(F.count(F.lit(1)).alias("failed_records")))
+    per_source = Window.partitionBy("source_name")
+    marker = F.max(F.when(c("rule_name").isNull(), c("failed_records"))).over(per_source)
+    return (counts.withColumn("quarantined_records", marker).filter(c("rule_name").isNotNull())
+            .select("source_name", "rule_name", "failed_records", "quarantined_records"))
 
 
 # ---- DuckDB statements of the reports (used by tests) ------------------------------------------------
