@@ -30,37 +30,56 @@ TABLE_ORDER = (
 )
 
 
-def ingest(spark: SparkSession, files: DataFrame, sources: DataFrame, layout: Layout,
-           now: Column | None = None) -> dict[str, int]:
-    """Append new files' raw rows, then their flat, cleaned, validated and quarantined rows.
-
-    Returns the raw check failure counts of this run's new rows (rows are never dropped by them).
-    """
+def ingest_raw(spark: SparkSession, files: DataFrame, sources: DataFrame, layout: Layout,
+               clock: Column) -> dict[str, int]:
+    """Append raw rows for files whose path is not in the raw table yet; return the raw check
+    failure counts of the appended rows (checks never drop rows)."""
     raw_path = layout.table(BRONZE, RAW)
-    now = F.current_timestamp() if now is None else now
-    # Fix the run clock once so every table of this run carries the same ingestion time.
-    run_clock = spark.range(1).select(now.alias("t")).first()["t"]
-    clock = F.lit(run_clock).cast("timestamp")
     raw = bronze.raw_rows(files, sources, clock)
-    # Only paths not yet in the raw table are appended (the anti-join reads just the key column).
+    # The anti-join reads only the key column of the existing raw table.
     if has_data(spark, raw_path):
         seen = read_layer(spark, raw_path).select("source_file_path")
         raw = raw.join(seen, "source_file_path", "left_anti").select(*bronze.RAW_COLUMNS)
     observed, checks = quality.observe_expectations(raw, bronze.raw_checks(), "raw_checks")
     append_layer(observed, raw_path)
-    # Downstream tables read back exactly the rows this run appended (same clock, fresh paths).
-    new_raw = read_layer(spark, raw_path).filter(F.col("ingestion_time") == clock)
-    flat = bronze.flatten_pages(new_raw)
-    append_layer(flat, layout.table(BRONZE, FLAT))
+    return dict(checks.get)
+
+
+def run_clock(spark: SparkSession, now: Column | None = None) -> Column:
+    """The run's clock as a literal, so every table of one run carries the same ingestion time."""
+    now = F.current_timestamp() if now is None else now
+    return F.lit(spark.range(1).select(now.alias("t")).first()["t"]).cast("timestamp")
+
+
+def ingest(spark: SparkSession, files: DataFrame, sources: DataFrame, layout: Layout,
+           now: Column | None = None) -> dict[str, int]:
+    """Append new files' raw rows, then their flat, cleaned, validated and quarantined rows.
+
+    Returns the raw check failure counts of this run's new rows (rows are never dropped by them).
+    """
+    clock = run_clock(spark, now)
+    checks = ingest_raw(spark, files, sources, layout, clock)
+    # Downstream tables read back exactly the rows this run appended (same clock).
+    new_raw = read_layer(spark, layout.table(BRONZE, RAW)).filter(F.col("ingestion_time") == clock)
+    append_layer(bronze.flatten_pages(new_raw), layout.table(BRONZE, FLAT))
     new_flat = read_layer(spark, layout.table(BRONZE, FLAT)).filter(F.col("ingestion_time") == clock)
-    cleaned = silver.clean_listings(new_flat)
-    append_layer(cleaned, layout.table(SILVER, CLEANED))
+    append_layer(silver.clean_listings(new_flat), layout.table(SILVER, CLEANED))
     new_cleaned = read_layer(spark, layout.table(SILVER, CLEANED)).filter(F.col("ingestion_time") == clock)
-    judged = silver.judge(new_cleaned)
-    valid, bad = silver.route(judged, clock)
+    valid, bad = silver.route(silver.judge(new_cleaned), clock)
     append_layer(valid, layout.table(SILVER, VALIDATED))
     append_layer(bad, layout.table(SILVER, QUARANTINE))
-    return dict(checks.get)
+    return checks
+
+
+def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every non-empty file of the inventory as one raw row in a new raw table, then run the
+    ingestion again to show that a rerun over the same files appends nothing; return the table."""
+    prepare_session(spark)
+    layout = Layout(scratch_path(spark, "raw-ingest"))
+    files, sources = bronze.landing_files(spark, tables_dir), bronze.feed_sources(spark, tables_dir)
+    for _ in range(2):
+        ingest_raw(spark, files, sources, layout, run_clock(spark))
+    return read_layer(spark, layout.table(BRONZE, RAW))
 
 
 def refresh_gold(spark: SparkSession, layout: Layout, as_of: dt.date | str | None = gold.DEFAULT_AS_OF) -> None:
