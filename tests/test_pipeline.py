@@ -167,3 +167,25 @@ def test_repartitioning_changes_nothing(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(base) == sorted(again)
+
+
+def test_approx_sellers_within_bound(spark, data_root):
+    from hearth.plans import reports
+    tables = f"{data_root}/sf0.01"
+    approx = {r["city_name"]: r["approx_seller_count"]
+              for r in reports.approx_distinct_sellers_by_city(spark, tables).collect()}
+    exact = {r["city_name"]: r["n"] for r in gold.current_listings(spark, tables).groupBy("city_name")
+             .agg(F.count_distinct("owner_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for city, n in exact.items():
+        assert abs(approx[city] - n) <= 0.15 * n, city
+
+
+def test_raw_ingest_rerun_appends_nothing(spark, files, sources):
+    from hearth.sources.layers import Layout, read_layer
+    layout = Layout(scratch_path(spark, "test-raw-ingest"))
+    first = runner.ingest_raw(spark, files, sources, layout, runner.run_clock(spark))
+    assert first["files"] == 7 and first["raw_json_not_empty_failures"] == 0
+    second = runner.ingest_raw(spark, files, sources, layout, runner.run_clock(spark))
+    assert second["files"] == 0
+    assert read_layer(spark, layout.table("bronze", "listings_raw")).count() == 7
