@@ -1,25 +1,31 @@
 """Incremental current-listing table: merge each micro-batch of validated records into it.
 
-State lives under one root as snapshot versions keyed by micro-batch id:
-
-* ``versions/batch_id=<n>/`` - the distinct (listing_id, record_id) pairs of valid records seen in
-  batch ``n``; the number of distinct record ids per listing is its ``valid_versions``.
-* ``current/batch_id=<n>/``  - the current table after batch ``n``.
-
-Batch ``n`` reads the newest snapshot older than ``n``, replaces only the listings it touches (a
-stored row is replaced only when a new record wins under the version order), and overwrites its
-own ``batch_id=<n>`` folders. Replaying a batch after a failure therefore rewrites the same result,
-and the stream checkpoint makes sure batches are applied in order.
+State lives under one root, keyed by micro-batch id:
+
+* ``versions/batch_id=<n>/``              - the distinct (listing_id, record_id) pairs of valid
+  records seen in batch ``n``; the number of distinct record ids per listing is its
+  ``valid_versions``.
+* ``current/batch_id=<n>/bucket=<b>/``    - the rows of hash bucket ``b`` of the current table as
+  rewritten by batch ``n``.
+
+Listings are spread over ``BUCKETS`` hash buckets. Batch ``n`` rewrites only the buckets its records
+touch: it reads each touched bucket's newest version older than ``n``, replaces the listings it
+touches (a stored row is replaced only when a new record wins under the version order), and writes
+the whole new bucket under ``batch_id=<n>``. Untouched buckets keep their older versions, so a small
+batch rewrites a small part of the table. Replaying a batch after a failure overwrites its own
+folders with the same result; the stream checkpoint applies batches in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators.latest import latest_per_key
 from hearth.plans import gold, silver
-from hearth.sources.layers import has_data, list_children
+from hearth.sources.layers import list_children
+
+BUCKETS = 64
 
 STATE_COLUMNS = ("listing_id", "record_id", "modified_ts", "ingestion_time", "enc_id", "source_file_path")
 STATE_SCHEMA = ("listing_id bigint, record_id bigint, modified_ts timestamp, ingestion_time timestamp, "
@@ -27,46 +33,79 @@ STATE_SCHEMA = ("listing_id bigint, record_id bigint, modified_ts timestamp, ing
 OUTPUT_COLUMNS = ("listing_id", "record_id", "modified_ts", "ingestion_time", "valid_versions")
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    ids = []
-    for name in list_children(spark, path):
-        if name.startswith("batch_id=") and has_data(spark, f"{path}/{name}"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def bucket_of(listing_id: Column, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(listing_id), F.lit(buckets)).cast("int")
+
+
+def _ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, path) if n.startswith(prefix))
 
 
-def read_current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The current table as of the newest snapshot (older than ``before`` when given)."""
-    ids = [i for i in _batch_ids(spark, f"{root}/current") if before is None or i < before]
-    if not ids:
+def _bucket_versions(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """(batch id, bucket, folder) of every stored bucket version, from one glob listing."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/current/batch_id=*/bucket=*")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        bucket = int(path.getName().split("=", 1)[1])
+        batch = int(path.getParent().getName().split("=", 1)[1])
+        found.append((batch, bucket, path.toString()))
+    return found
+
+
+def latest_bucket_paths(spark: SparkSession, root: str, before: int | None = None,
+                        only: set[int] | None = None) -> list[str]:
+    """For each bucket (or each bucket in ``only``), the folder of its newest version older than
+    ``before``. Reads one folder listing, no data."""
+    newest: dict[int, tuple[int, str]] = {}
+    for batch, bucket, path in _bucket_versions(spark, root):
+        if before is not None and batch >= before:
+            continue
+        if only is not None and bucket not in only:
+            continue
+        if bucket not in newest or batch > newest[bucket][0]:
+            newest[bucket] = (batch, path)
+    return [newest[b][1] for b in sorted(newest)]
+
+
+def read_current(spark: SparkSession, root: str, before: int | None = None,
+                 only: set[int] | None = None) -> DataFrame:
+    """The current table (or some of its buckets) as of the newest versions older than ``before``."""
+    paths = latest_bucket_paths(spark, root, before, only)
+    if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{root}/current/batch_id={ids[-1]}")
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
     """Merge one micro-batch of flat listing records into the current table under ``root``."""
     spark = batch.sparkSession
     valid = silver.judge(silver.clean_listings(batch)).filter(F.col("is_valid"))
     candidates = valid.select(*STATE_COLUMNS)
     candidates.select("listing_id", "record_id").distinct().write.mode("overwrite").parquet(
         f"{root}/versions/batch_id={batch_id}")
-
-    previous = read_current(spark, root, before=batch_id)
-    touched = candidates.select("listing_id").distinct()
     pairs = spark.read.parquet(f"{root}/versions").filter(F.col("batch_id") <= batch_id)
+    touched = pairs.filter(F.col("batch_id") == batch_id).select("listing_id").distinct()
+    # At most ``buckets`` small integers reach the driver.
+    touched_buckets = {r[0] for r in touched.select(bucket_of(F.col("listing_id"), buckets)).distinct().collect()}
+    if not touched_buckets:
+        return
+    previous = read_current(spark, root, before=batch_id, only=touched_buckets)
     counts = (pairs.join(touched, "listing_id", "left_semi").groupBy("listing_id")
               .agg(F.count_distinct("record_id").alias("valid_versions")))
     contenders = previous.join(touched, "listing_id", "left_semi").select(*STATE_COLUMNS).unionByName(candidates)
     winners = latest_per_key(contenders, ["listing_id"], gold.version_order(list(STATE_COLUMNS)))
     updated = winners.join(counts, "listing_id", "inner")
     kept = previous.join(touched, "listing_id", "left_anti")
-    kept.unionByName(updated.select(*kept.columns)).write.mode("overwrite").parquet(
-        f"{root}/current/batch_id={batch_id}")
+    merged = kept.unionByName(updated.select(*kept.columns))
+    (merged.withColumn("bucket", bucket_of(F.col("listing_id"), buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/current/batch_id={batch_id}"))
 
 
-def stream_merge(records: DataFrame, root: str, checkpoint: str) -> None:
+def stream_merge(records: DataFrame, root: str, checkpoint: str, buckets: int = BUCKETS) -> None:
     """Run ``merge_batch`` on every micro-batch of a streaming frame of flat listing records."""
-    query = (records.writeStream.foreachBatch(lambda df, i: merge_batch(df, i, root))
+    query = (records.writeStream.foreachBatch(lambda df, i: merge_batch(df, i, root, buckets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -88,3 +88,9 @@ def test_merge_equals_batch_and_replay_is_harmless(spark, small_tables):
     assert sorted(merge.current_table(spark, state).collect()) == first
     expected = gold.current_listing_versions(spark, small_tables).select(*merge.OUTPUT_COLUMNS)
     assert first == sorted(expected.collect())
+    # A small batch rewrites only the buckets it touches.
+    one = records.filter(F.col("record_id") == records.agg(F.max("record_id")).first()[0])
+    merge.merge_batch(one, len(batches), state)
+    written = merge._ids(spark, f"{state}/current/batch_id={len(batches)}", "bucket=")
+    assert len(written) == 1
+    assert sorted(merge.current_table(spark, state).collect()) == first
