@@ -1,40 +1,72 @@
 """Silver layer: clean every flat listing row, judge it against the listing rules, and route it.
 
-Cleaning never drops a row. The stages run in a fixed order because later stages read earlier
-results: text cleaning, the relative modified time, integer casts, timestamps, month-year dates,
-amenity arrays, links, addresses, descriptions, image lists, and finally title case.
+Cleaning never drops a row. Each column goes through its stages in a fixed order, because later
+stages read earlier results: text cleaning, then the integer cast, timestamp, month-year date,
+amenity array, link, address or description cleaning, image de-duplication, and finally title case;
+the relative modified time reads the cleaned modified text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions import arrays, dates, text
 from hearth.operators import quality
-from hearth.operators.columns import apply_to_columns
 from hearth.operators.quality import optional, required
 from hearth.plans import fields
 from hearth.session import prepare_session
 from hearth.sources.tables import load, spread
 
 
+def _column_steps(name: str) -> list[Callable[[Column], Column]]:
+    """The cleaning steps of one column, in stage order."""
+    steps: list[Callable[[Column], Column]] = []
+    if name in fields.TEXT_COLUMNS:
+        steps.append(text.clean_text)
+    if name in fields.LONG_COLUMNS:
+        steps.append(text.to_long)
+    if name in fields.TIMESTAMP_COLUMNS:
+        steps.append(dates.parse_timestamp)
+    if name == "available_from":
+        steps.append(dates.parse_month_year)
+    if name in fields.AMENITY_COLUMNS:
+        steps.append(arrays.decode_string_array)
+    if name in fields.URL_COLUMNS:
+        steps.append(text.clean_url)
+    if name in fields.ADDRESS_COLUMNS:
+        steps.append(text.clean_address)
+    if name in fields.DESCRIPTION_COLUMNS:
+        steps.append(text.clean_description)
+    if name == "all_image_paths":
+        steps.append(arrays.distinct_elements)
+    if name in fields.CATEGORY_COLUMNS:
+        steps.append(text.title_case)
+    if name == "price":
+        # Already a 64-bit number; the cast only pins the type.
+        steps.append(lambda c: c.cast("long"))
+    return steps
+
+
+def _cleaned(name: str) -> Column:
+    expr = F.col(name)
+    for step in _column_steps(name):
+        expr = step(expr)
+    return expr.alias(name)
+
+
 def clean_listings(flat: DataFrame) -> DataFrame:
-    """The silver table: every flat row, cleaned in place, plus ``modified_ts``."""
-    df = apply_to_columns(flat, fields.TEXT_COLUMNS, text.clean_text)
-    df = df.withColumn("modified_ts", dates.parse_relative_timestamp(
-        F.col("modified_date_raw"), F.col("source_file_modification_time")))
-    df = apply_to_columns(df, fields.LONG_COLUMNS, text.to_long)
-    df = apply_to_columns(df, fields.TIMESTAMP_COLUMNS, dates.parse_timestamp)
-    df = apply_to_columns(df, ("available_from",), dates.parse_month_year)
-    df = apply_to_columns(df, fields.AMENITY_COLUMNS, arrays.decode_string_array)
-    df = apply_to_columns(df, fields.URL_COLUMNS, text.clean_url)
-    df = apply_to_columns(df, fields.ADDRESS_COLUMNS, text.clean_address)
-    df = apply_to_columns(df, fields.DESCRIPTION_COLUMNS, text.clean_description)
-    df = apply_to_columns(df, ("all_image_paths",), arrays.distinct_elements)
-    df = apply_to_columns(df, fields.CATEGORY_COLUMNS, text.title_case)
-    # price is already a 64-bit number; the cast only pins the type.
-    return df.withColumn("price", F.col("price").cast("long"))
+    """The silver table: every flat row, cleaned in place, plus ``modified_ts``.
+
+    Each column's steps are composed into one expression and the whole stage is one projection
+    (columns not in the listing record, such as lineage, pass through). ``modified_ts`` reads the
+    cleaned modified text, anchored on the file's modification date.
+    """
+    modified = dates.parse_relative_timestamp(text.clean_text(F.col("modified_date_raw")),
+                                              F.col("source_file_modification_time"))
+    return flat.select(*[_cleaned(name) for name in flat.columns], modified.alias("modified_ts"))
 
 
 # Rule thresholds (inclusive ranges).
