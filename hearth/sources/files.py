@@ -30,7 +30,8 @@ STREAM_MAX_FILE_AGE = "3650d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _file_frame(raw: DataFrame, root: str) -> DataFrame:
+def with_file_lineage(raw: DataFrame, root: str) -> DataFrame:
+    """A binaryFile frame as the file frame: root-relative path, name, size, modification time, text."""
     # Paths come back fully qualified (file:/..., s3a://...); lineage keeps them relative to the root.
     root_uri = root.rstrip("/")
     rel = F.regexp_replace(F.col("path"), "^" + re.escape(root_uri).replace("\\/", "/") + "(?=/)", "")
@@ -63,7 +64,7 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None, streamin
     qualified = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = qualified.getFileSystem(spark._jsc.hadoopConfiguration())
     qualified_root = fs.makeQualified(qualified).toString()
-    return _file_frame(reader.load(root), qualified_root)
+    return with_file_lineage(reader.load(root), qualified_root)
 
 
 def fan_in(frames: list[DataFrame]) -> DataFrame:
