@@ -94,3 +94,16 @@ def test_merge_equals_batch_and_replay_is_harmless(spark, small_tables):
     written = merge._ids(spark, f"{state}/current/batch_id={len(batches)}", "bucket=")
     assert len(written) == 1
     assert sorted(merge.current_table(spark, state).collect()) == first
+
+
+def test_glob_keeps_only_json_names(spark):
+    from hearth.sources.files import glob_to_regex, name_matches
+    root = scratch_path(spark, "test-glob")
+    write_file(root, "/landing/src_a/page_0001.json", PAGE % 1)
+    write_file(root, "/landing/src_a/failed_pages.txt", "page 2 failed\n")  # made-up failure log
+    write_file(root, "/landing/src_a/PAGE_0003.JSON", PAGE % 3)
+    names = sorted(r["file_name"] for r in scan_files(spark, root, glob="*.json").collect())
+    assert names == ["page_0001.json"]
+    assert glob_to_regex("*.json") == r"^[^/]*\.json$"
+    df = spark.createDataFrame([("a.json",), ("b.txt",), ("c.JSON",)], "n string")
+    assert [r[0] for r in df.filter(name_matches(F.col("n"), "*.json")).collect()] == ["a.json"]
