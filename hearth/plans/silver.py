@@ -124,14 +124,17 @@ def cleaned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_listings(distinct_records(records(spark, tables_dir)))
 
 
-def judged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return judge(cleaned_records(spark, tables_dir))
+def cleaned_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of every delivery, redelivered copies included (cleaning is per row, so copies
+    stay identical); reports project their few columns first and then keep one row per record, so
+    the de-duplication shuffle carries only those columns."""
+    return clean_listings(records(spark, tables_dir))
 
 
 # ---- per-stage reports over the record feed ---------------------------------------------------
 
 def _stage(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    return cleaned_records(spark, tables_dir).select("record_id", *columns)
+    return distinct_records(cleaned_deliveries(spark, tables_dir).select("record_id", *columns))
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,15 +192,14 @@ def parse_listing_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_month_year_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-year text as the first day of that month."""
-    return (cleaned_records(spark, tables_dir)
-            .select("record_id", "available_from",
-                    dates.parse_month_year(F.col("possession_status")).alias("possession_month")))
+    return distinct_records(cleaned_deliveries(spark, tables_dir).select(
+        "record_id", "available_from", dates.parse_month_year(F.col("possession_status")).alias("possession_month")))
 
 
 def validate_listing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule outcome per record."""
-    return judged_records(spark, tables_dir).select("record_id", quality.FAILED, quality.FAILED_COUNT,
-                                                    quality.IS_VALID)
+    judged = judge(cleaned_deliveries(spark, tables_dir))
+    return distinct_records(judged.select("record_id", quality.FAILED, quality.FAILED_COUNT, quality.IS_VALID))
 
 
 # ---- DuckDB statement of the same cleaning and rules (tests compare the Spark jobs with it) ----------
