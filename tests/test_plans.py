@@ -35,3 +35,12 @@ def test_master_medians_are_broadcast(spark, small_tables):
     master = gold.listing_master_current(spark, small_tables)
     text = master._jdf.queryExecution().executedPlan().toString()
     assert text.count("BroadcastHashJoin") >= 2
+
+
+def test_redelivery_dedup_shuffles_only_output_columns(spark, small_tables):
+    df = silver.validate_listing_rules(spark, small_tables)
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    partial = [line for line in text.split("\n") if "Aggregate(key" in line and "partial_first" in line]
+    assert partial
+    assert all("detail_desc" not in line and "property_title" not in line and "price" not in line
+               for line in partial)
