@@ -36,9 +36,8 @@ def optional(name: str, predicate: Column) -> Rule:
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the failed rule names (in rule order), their count, and ``is_valid``."""
     names = F.array_compact(F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules]))
-    return (df.withColumn(FAILED, names)
-              .withColumn(FAILED_COUNT, F.size(F.col(FAILED)).cast("int"))
-              .withColumn(IS_VALID, F.col(FAILED_COUNT) == 0))
+    count = F.size(names).cast("int")
+    return df.select("*", names.alias(FAILED), count.alias(FAILED_COUNT), (count == 0).alias(IS_VALID))
 
 
 def quarantined(evaluated: DataFrame, now: Column) -> DataFrame:
