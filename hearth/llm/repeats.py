@@ -6,8 +6,8 @@ come, not on what is left of them.
 
 Windows travel as 64-bit codes, packed by code range so that equal ones meet in one task. Each task first
 settles the repeats among its own documents and sends every code once, with its first document; a passage
-that a third of all documents share thus costs one entry a task. The codes to remove come back to their
-documents, where the words are cut.
+that a third of all documents share thus costs one entry a task. The codes to remove come back in packs
+for groups of documents, where the words are cut.
 
 Null, empty and blank texts have no words and keep none. Texts of fewer than thirteen words are never
 cut. Rows with the same id are one document for this purpose and do not remove each other's words. A row
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.words import word_blocks
@@ -29,10 +29,26 @@ from hearth.sources.tables import load
 WINDOW = 13
 #: Text that a task settles at once, in bytes.
 STEP_BYTES = 12 << 20
-_PACKED = "part int, doc_id long, codes binary, owners binary"
+_PACKED = "part int, cut boolean, codes binary, docs binary"
 _HALF = np.uint64(32)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Eight-byte numbers with their highest bytes first and together, which compresses well if they are sorted or small."""
+    return values.view(np.uint8).reshape(-1, 8).T[::-1].tobytes()
+
+
+def _unpack(packed: list[bytes], kind: type) -> np.ndarray:
+    parts = [np.frombuffer(p, np.uint8).reshape(8, -1)[::-1].T.ravel() for p in packed]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(kind)
+
+
+def _group_of(doc_id: np.ndarray | Column, groups: int) -> np.ndarray | Column:
+    """An even share of the documents for each group."""
+    rest = F.pmod(doc_id, F.lit(2147483629)) if isinstance(doc_id, Column) else doc_id % 2147483629
+    return rest * 48271 % 2147483647 % groups
+
+
 def _first_owners(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each code once with its smallest document, in order of codes; then documents and codes of later copies."""
     order = np.lexsort((docs, codes))
@@ -44,32 +60,30 @@ def _first_owners(codes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return codes[first], docs[first], docs[later], codes[later]
 
 
-def _settled(docs: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-    """Codes to remove, one row per document."""
-    order = np.argsort(docs, kind="stable")
-    docs, codes = docs[order], codes[order]
-    starts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]][: len(docs)])
-    removed = [codes[a:b].tobytes() for a, b in zip(starts, np.r_[starts[1:], len(docs)])]
-    return _rows(np.full(len(starts), -1), docs[starts], removed, [None] * len(starts))
+def _rows(part: np.ndarray, cut: bool, codes: np.ndarray, docs: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """A row for each part that has codes; ``part`` ascends."""
+    at = np.searchsorted(part, np.arange(parts + 1))
+    full = np.flatnonzero(at[1:] > at[:-1])
+    pick = lambda values: pa.array([_pack(values[at[i] : at[i + 1]]) for i in full], pa.binary())
+    if len(full):
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(np.full(len(full), cut)), pick(codes), pick(docs)], ["part", "cut", "codes", "docs"])
 
 
-def _rows(part: np.ndarray, doc_id: object, codes: list, owners: list) -> pa.RecordBatch:
-    arrays = [pa.array(part, pa.int32()), pa.array(doc_id, pa.int64()), pa.array(codes, pa.binary()), pa.array(owners, pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, ["part", "doc_id", "codes", "owners"])
+def _settled(docs: np.ndarray, codes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Codes to remove, by group of documents."""
+    group = _group_of(docs, parts)
+    order = np.lexsort((docs, group))
+    yield from _rows(group[order], True, codes[order], docs[order], parts)
 
 
 def _send(parts: int):
-    """Windows of each task's documents: rows to compare by part, and settled ones (part -1) by document."""
+    """Windows of each task's documents: codes to compare by range, and codes to cut by group of documents."""
 
     def settle(codes: list[np.ndarray], docs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, codes)):
             own, owner, later, repeated = _first_owners(np.concatenate(codes), np.concatenate(docs))
-            part = ((own >> _HALF) * np.uint64(parts)) >> _HALF
-            cut = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            full = np.flatnonzero(cut[1:] > cut[:-1])
-            pick = lambda values: [values[cut[i] : cut[i + 1]].tobytes() for i in full]
-            yield _rows(full, [None] * len(full), pick(own), pick(owner))
-            yield _settled(later, repeated)
+            yield from _rows((((own >> _HALF) * np.uint64(parts)) >> _HALF).astype(np.int64), False, own, owner, parts)
+            yield from _settled(later, repeated, parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, docs, size = [], [], 0
@@ -88,39 +102,40 @@ def _send(parts: int):
     return run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle one part after the other; rows come sorted by part, the settled ones first."""
-    now, codes, owners = -1, [], []
-
-    def settle() -> pa.RecordBatch:
-        found = _first_owners(np.frombuffer(b"".join(codes), np.uint64), np.frombuffer(b"".join(owners), np.int64))
-        codes.clear()
-        owners.clear()
-        return _settled(*found[2:])
-
-    for batch in batches:
-        part = np.asarray(batch.column(0))
-        done = int(np.searchsorted(part, 0))
-        if done:
-            yield batch.slice(0, done)
-        for i in range(done, len(part)):
-            if part[i] != now and codes:
-                yield settle()
-            now = part[i]
-            codes.append(batch.column(2)[i].as_py())
-            owners.append(batch.column(3)[i].as_py())
-    if codes:
-        yield settle()
-
-
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, codes): for each document the codes of its windows that an earlier document has."""
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _compare(parts: int):
+    """Settle one range of codes after the other and pass on what is settled; rows come sorted by range."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, codes, docs = -1, [], []
+
+        def settle() -> Iterator[pa.RecordBatch]:
+            found = _first_owners(_unpack(codes, np.uint64), _unpack(docs, np.int64))
+            codes.clear()
+            docs.clear()
+            yield from _settled(*found[2:], parts)
+
+        for batch in batches:
+            cut = batch.column("cut")
+            if cut.true_count:
+                yield batch.filter(cut)
+            for part, done, own, owner in zip(*(column.to_pylist() for column in batch.columns)):
+                if not done:
+                    if part != now and codes:
+                        yield from settle()
+                    now = part
+                    codes.append(own)
+                    docs.append(owner)
+        if codes:
+            yield from settle()
+
+    return run
+
+
+def repeated_windows(docs: DataFrame, parts: int) -> DataFrame:
+    """(part, codes, docs): for each group of documents the codes of windows that an earlier document has."""
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
     sent = rows.mapInArrow(_send(parts), _PACKED)
-    spread = F.when(F.col("part") < 0, F.pmod(F.xxhash64("doc_id"), F.lit(parts))).otherwise(F.col("part"))
-    met = sent.repartition(parts, spread).sortWithinPartitions("part").mapInArrow(_compare, _PACKED)
-    return met.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
+    return sent.repartition(parts, "part").sortWithinPartitions("cut", "part").mapInArrow(_compare(parts), _PACKED).select("part", "codes", "docs")
 
 
 def _kept(text: str, remove: np.ndarray) -> tuple[int, int, str]:
@@ -140,18 +155,22 @@ def _kept(text: str, remove: np.ndarray) -> tuple[int, int, str]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``n_words``, ``n_removed``, and ``kept_text``, the kept words joined by spaces."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                rows = [_kept(text.as_py() or "", np.frombuffer(b"".join(codes.as_py() or ()), np.uint64)) for text, codes in zip(batch.column(1), batch.column(2))]
-                n_words, n_removed, texts = map(list, zip(*rows))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(n_removed), pa.array(texts)], ["doc_id", "n_words", "n_removed", "kept_text"])
-
-    texts = docs.select("doc_id", F.col("text").cast("string"), F.col("doc_id").cast("long").alias("key"))
-    found = repeated_windows(docs).withColumnRenamed("doc_id", "key")
-    return texts.join(found, "key", "left").select("doc_id", "text", "codes").mapInArrow(run, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        codes, owner = _unpack(found["codes"].to_pylist(), np.uint64), _unpack(found["docs"].to_pylist(), np.int64)
+        order = np.argsort(owner, kind="stable")
+        codes, owner = codes[order], owner[order]
+        ids = texts["key"].to_pylist()
+        low, high = (np.searchsorted(owner, [-1 if i is None else i for i in ids], side) for side in ("left", "right"))
+        rows = [_kept(text.as_py() or "", codes[a:b] if i is not None else codes[:0]) for i, text, a, b in zip(ids, texts["text"], low, high)]
+        n_words, n_removed, kept = map(list, zip(*rows)) if rows else ([], [], [])
+        return pa.table([texts["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept_text"])
+
+    key = F.col("doc_id").cast("long")
+    texts = docs.select("doc_id", F.col("text").cast("string"), key.alias("key"), F.coalesce(_group_of(key, parts), F.lit(0)).cast("int").alias("part"))
+    return (texts.groupBy("part").cogroup(repeated_windows(docs, parts).groupBy("part"))
+            .applyInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
