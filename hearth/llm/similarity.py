@@ -10,7 +10,7 @@ compared. One such run finds a similar pair only with some probability, so runs
 Pairs are first compared by their sampled tokens and then, few as they are by then, by their whole sets.
 Documents with equal sets are represented by the one with the smallest id from the start. A leaf that no
 token splits, such as thousands of versions of one text, is compared block by block in many tasks. No
-pair is ever written out: a leaf gives the number of links of each set and a chain that connects linked ones.
+pair is ever written out: a leaf gives for each set its number of links and one set that it is connected to.
 
 A text of one to four words has its whole word sequence as its only run. Texts without words (null, empty,
 blank) are similar to nothing. Repeated rows are equal sets; rows without an id are left out.
@@ -41,6 +41,8 @@ AGREE = 16
 DEPTH = 3
 #: Sets of a leaf or of a block that are compared in one go.
 LEAF_SETS = 1000
+#: Size of the bitmap that finds the documents to compare: 8 MB.
+BITMAP_BITS = 1 << 26
 _ORDERS = mix(np.arange(1, SAMPLED + 1, dtype=np.uint64))
 
 
@@ -175,7 +177,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(similarity: float):
-    """Number of links of each set, and a smaller set that it is connected to."""
+    """Number of links of each set, and the first set of its leaf that it is connected to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
@@ -193,19 +195,15 @@ def _linked(similarity: float):
                 common = np.bitwise_count(packed[rest] & packed[i]).sum(1, dtype=np.int64)
                 return rest[common >= similarity * (size[rest] + size[i] - common) - 1e-9]
 
-            links, least = np.zeros(len(rep), np.int64), np.arange(len(rep))
-            chain: list[tuple[int, int]] = []
+            links, root = np.zeros(len(rep), np.int64), np.arange(len(rep))
             for i, near in _pairs(group, alike):
                 links[i] += len(near)
                 links[near] += 1
-                new = near[least[near] == near]
-                least[new] = i
-                chain += [(i, j) for j in near[least[near] != i].tolist() if least[i] != least[j]]
+                joined = np.unique(np.append(root[near], root[i]))
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
             at = np.flatnonzero(links)
-            others = [rep[a] for a, _ in chain]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[rep[at], rep[[b for _, b in chain]]] if chain else rep[at]), pa.array(np.r_[rep[least[at]], others] if chain else rep[least[at]]), pa.array(np.r_[links[at], np.zeros(len(chain), np.int64)])],
-                ["rep", "linked_to", "n_links"])
+            yield pa.RecordBatch.from_arrays([pa.array(rep[at]), pa.array(rep[root[at]]), pa.array(links[at])], ["rep", "linked_to", "n_links"])
 
     return run
 
@@ -219,6 +217,28 @@ def _whole_sets(texts: pa.Array) -> dict[str, list]:
     return {"codes": out}
 
 
+def _with_id_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    A bitmap of hashed ids, of at most ``BITMAP_BITS`` whatever the number of ids, drops most other rows
+    where they are read, before the join deals out whole texts.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    maps = ids.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")).collect()
+    bits = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
+    for row in maps:
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    held = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.asarray(batch.column("bit"))
+            if (there := (held.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).any():
+                yield batch.filter(pa.array(there.astype(bool))).select(["doc_id", "text"])
+
+    return docs.select("doc_id", "text", bit.alias("bit")).mapInArrow(run, "doc_id long, text string").join(ids, "doc_id", "left_semi")
+
+
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """One row per document: ``class_id``, the smallest id that any chain of links reaches, ``n_links``, the
     number of different sets that its own is linked to, and ``n_copies``, the documents with an equal set.
@@ -231,7 +251,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     met = leaves.groupBy("rep").agg(F.collect_set("leaf").alias("leaves"), F.collect_list(F.struct("leaf", "size")).alias("at"))
     likely = _in_blocks(met.join(sets.select("rep", "tokens"), "rep").select("rep", "leaves", "tokens", F.inline("at")))
     likely = materialize(likely.mapInArrow(_likely, "rep long, leaf long, low int, high int, own int, leaves array<long>"), "likely")
-    chosen = docs.join(likely.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    chosen = _with_id_in(docs, likely.select(F.col("rep").alias("doc_id")).distinct())
     whole = map_texts(chosen, _whole_sets, "codes binary").groupBy("doc_id").agg(F.first("codes").alias("codes"))
     compared = likely.join(whole, likely["rep"] == whole["doc_id"]).drop("doc_id").repartition("leaf", "low", "high").sortWithinPartitions("leaf", "low", "high", "rep")
     links = materialize(compared.mapInArrow(_linked(similarity), "rep long, linked_to long, n_links long"), "links")
