@@ -73,11 +73,11 @@ def cut_sequences(tokens: DataFrame, length: int, width: int, first: dict[int, t
         part = TaskContext.get().partitionId()
         index, expected = first.get(part, (0, 0))
         begun = index
-        rest, rest_stops, rest_ids = b"", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        rest, rest_stops, rest_ids = b"", np.zeros(0, np.int64), np.zeros(0, object)
         for batch in batches:
             texts = [value.as_py() or b"" for value in batch.column(1)]
             stops = np.concatenate([rest_stops, len(rest) + np.cumsum([len(t) + width for t in texts], dtype=np.int64)])
-            ids = np.concatenate([rest_ids, np.asarray(batch.column(0))])
+            ids = np.concatenate([rest_ids, np.array(batch.column(0).to_pylist(), object)])
             data = rest + b"".join(piece for text in texts for piece in (text, end))
             full = len(data) // stride * stride
             if full:
