@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from hearth.functions.text import clean_text
 
@@ -13,18 +13,24 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def json_whole(col: Column | str, kind: DataType) -> Column:
+    """JSON text as a value of ``kind``; NULL if anything but that one value is in the text.
+
+    Spark's JSON functions ignore what follows the first value. Between brackets it has to parse too,
+    and a second value makes the list too long.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), ArrayType(kind))
+    return F.when(F.size(listed) == 1, F.get(listed, 0))
+
+
 def decode_string_array(col: Column | str) -> Column:
-    """Decode JSON-array text into a clean, repeat-free string array.
+    """Amenity text as a list of clean names, each once, in order of first mention.
 
-    NULL stays NULL. Text that parses as a JSON array is that array; any other text is a
-    one-element array of itself (commas do not split). Elements are cleaned with ``clean_text``,
-    NULL elements dropped, and repeats removed keeping first-seen order.
+    The text is either a JSON array or, whatever else it says, a single name. NULL has no list.
     """
     c = _c(col)
-    parsed = F.from_json(c, ArrayType(StringType()))
-    values = F.coalesce(parsed, F.array(clean_text(c)))
-    cleaned = F.filter(F.transform(values, lambda v: clean_text(v)), lambda v: v.isNotNull())
-    return F.when(c.isNull(), F.lit(None).cast(ArrayType(StringType()))).otherwise(F.array_distinct(cleaned))
+    names = F.ifnull(json_whole(c, ArrayType(StringType())), F.array(c))
+    return F.when(c.isNotNull(), F.array_distinct(F.array_compact(F.transform(names, clean_text))))
 
 
 def distinct_elements(col: Column | str) -> Column:

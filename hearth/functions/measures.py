@@ -42,9 +42,12 @@ MEAN_DECIMAL = "decimal(28,8)"
 def mean(col: Column | str, scale: int = 2) -> Column:
     """Mean of non-NULL values, rounded half away from zero, as a double.
 
-    Averaged as a decimal so the result does not depend on row order; values keep 8 decimals.
+    Averaged as a decimal so the result does not depend on row order; values keep 8 decimals. A group
+    with a value too large for that is averaged as doubles, with all its values.
     """
-    return F.round(F.avg(_c(col).cast(MEAN_DECIMAL)), scale).cast("double")
+    value = _c(col)
+    exact = value.try_cast(MEAN_DECIMAL)
+    return F.when(F.count(exact) == F.count(value), F.round(F.avg(exact), scale).cast("double")).otherwise(F.round(F.avg(value.cast("double")), scale))
 
 
 def median(col: str, scale: int | None = 2, accuracy: int = PERCENTILE_ACCURACY,

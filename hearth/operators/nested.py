@@ -6,22 +6,31 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from hearth.functions.arrays import json_whole
 
 
 def parse_envelope(df: DataFrame, col: str, schema: StructType, into: str = "doc",
                    malformed_col: str | None = None) -> DataFrame:
     """Parse JSON text in ``col`` against a fixed schema into struct column ``into``.
 
-    Permissive: malformed text yields a struct of NULLs, a value of the wrong JSON type nulls only
-    that field, and unknown keys are ignored. Line breaks inside the document do not matter. With
-    ``malformed_col``, a boolean column marks text that is not valid JSON at all, so bad pages can
-    be told apart from pages that merely lack the expected keys.
+    Text that is not one JSON object, or has anything after it, gives NULL. A value of the wrong JSON
+    type nulls only that field, and unknown keys are ignored. Lists of objects are parsed element by
+    element: one that is no object becomes an object without values, and its neighbours stay.
+    ``malformed_col`` adds a boolean column that marks text without a valid object.
     """
-    out = df.withColumn(into, F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}))
+    by_element = [isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType) for f in schema]
+    outer = StructType([StructField(f.name, ArrayType(StringType())) if each else f for f, each in zip(schema, by_element)])
+    out = df.withColumn(into, json_whole(col, outer))
     if malformed_col:
-        out = out.withColumn(malformed_col, F.col(col).isNotNull() & F.try_parse_json(F.col(col)).isNull())
-    return out
+        out = out.withColumn(malformed_col, F.col(col).isNotNull() & F.col(into).isNull())
+
+    def field(f: StructField, each: bool) -> Column:
+        value = F.col(into)[f.name]
+        return (F.transform(value, lambda text: F.from_json(text, f.dataType.elementType)) if each else value).alias(f.name)
+
+    return out.withColumn(into, F.struct(*[field(f, each) for f, each in zip(schema, by_element)]))
 
 
 def explode_records(df: DataFrame, array_col: Column | str, into: str = "record",

@@ -1,10 +1,10 @@
 """Cross-posted properties: current listings that describe the same property, grouped transitively.
 
-Two listings are evidence of the same property when they share an image link, or when they sit at
-the same usable coordinates (rounded to 5 decimals, about a metre) with the same bedroom count and
-covered area. Evidence chains are followed transitively, so each property is counted once however
-many sellers posted it. Listings are linked to evidence keys, never to each other, so a key shared
-by many listings costs one edge per listing rather than one per pair.
+One agreeing fact is weak evidence: the flats of a tower share coordinates, and unrelated listings show the
+same placeholder photo. Two listings count as the same property when they agree in bedrooms and covered
+area and also share a photo, or coordinates (to about a metre) and the floor. Evidence chains are followed
+transitively. Listings are linked to evidence keys, never to each other, so a key shared by many listings
+costs one edge per listing rather than one per pair.
 """
 
 from __future__ import annotations
@@ -14,26 +14,30 @@ from pyspark.sql import functions as F
 
 from hearth.operators.components import connected_components
 from hearth.operators.groups import join_on_keys
-from hearth.plans import gold
+from hearth.plans import gold, silver
+from hearth.session import materialize
 
 COORD_DECIMALS = 5
+GROUPING_COLUMNS = ("listing_id", "owner_id", "all_image_paths", "has_coordinates", "latitude", "longitude", "floor_no", "bedrooms", "covered_area_sqft")
+
+
+#: Names of pictures that stand in for a missing photo.
+PLACEHOLDER = r"(?i)no[-_]?(?:photo|image)|placeholder|default[-_]?(?:photo|image)"
 
 
 def evidence_keys(current: DataFrame) -> DataFrame:
-    """(listing_id, key) pairs: one per distinct image link and one for the location signature."""
-    images = (current.select("listing_id", F.explode("all_image_paths").alias("img"))
-              .filter(F.col("img").isNotNull() & (F.length(F.trim("img")) > 0))
-              .select("listing_id", F.concat(F.lit("img:"), F.col("img")).alias("key")))
-    place = current.filter(F.col("has_coordinates") & F.col("bedrooms").isNotNull()
-                           & F.col("covered_area_sqft").isNotNull())
-    place = place.select("listing_id", F.concat_ws(
-        "|", F.lit("geo"),
-        F.format_number(F.round("latitude", COORD_DECIMALS), COORD_DECIMALS),
-        F.format_number(F.round("longitude", COORD_DECIMALS), COORD_DECIMALS),
-        F.col("bedrooms").cast("string"), F.col("covered_area_sqft").cast("string")).alias("key"))
+    """(listing_id, key) pairs: one per distinct photo link and one for the place, each with the home's size."""
+    size = [F.col("bedrooms").cast("string"), F.col("covered_area_sqft").cast("string")]
+    sized = current.filter(F.col("bedrooms").isNotNull() & F.col("covered_area_sqft").isNotNull())
+    photos = (sized.select("listing_id", *size, F.explode(F.array_distinct("all_image_paths")).alias("photo"))
+              .filter((F.trim("photo") != "") & ~F.col("photo").rlike(PLACEHOLDER))
+              .select("listing_id", F.concat_ws("|", F.lit("photo"), "photo", "bedrooms", "covered_area_sqft").alias("key")))
+    place = [F.format_number(F.round(c, COORD_DECIMALS), COORD_DECIMALS) for c in ("latitude", "longitude")]
+    places = (sized.filter(F.col("has_coordinates") & F.col("floor_no").isNotNull())
+              .select("listing_id", F.concat_ws("|", F.lit("place"), *place, F.col("floor_no").cast("string"), *size).alias("key")))
     # Every listing keys itself, so listings without evidence still get a group of their own.
     own = current.select("listing_id", F.concat(F.lit("id:"), F.col("listing_id").cast("string")).alias("key"))
-    return images.unionByName(place).unionByName(own)
+    return photos.unionByName(places).unionByName(own)
 
 
 def property_groups(current: DataFrame) -> DataFrame:
@@ -48,5 +52,7 @@ def property_groups(current: DataFrame) -> DataFrame:
 
 
 def cross_posted_property_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Property groups over the current listings of the record feed."""
-    return property_groups(gold.current_listings(spark, tables_dir))
+    """Property groups over the current listings of the record feed and of the feeds with reposts."""
+    delivered = silver.records(spark, tables_dir).unionByName(silver.records(spark, tables_dir, "reposted_records"))
+    judged = silver.judge(silver.clean_listings(delivered)).filter(F.col("is_valid"))
+    return property_groups(materialize(gold.enrich(gold.current_versions(judged)).select(*GROUPING_COLUMNS), "current-listings"))

@@ -188,8 +188,9 @@ def current_listings(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 # ---- per-listing reports ---------------------------------------------------------------------------
 
 def listing_master_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full current listing master of the record feed."""
-    return listing_master(valid_records(spark, tables_dir))
+    """The full current listing master of the record feed, in the columns of the published table."""
+    valid, _ = silver.route(silver.judge(silver.clean_listings(silver.records(spark, tables_dir))))
+    return listing_master(valid).drop("record_id")
 
 
 def listing_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from hearth.sources.layers import Layout, append_layer, has_data, publish_snapsh
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-RAW, FLAT = "listings_raw", "bronze_flattened"
+RAW, FLAT, RAW_CHECKS = "listings_raw", "bronze_flattened", "raw_checks"
 CLEANED, VALIDATED, QUARANTINE = "silver_cleaned", "silver_validated", "silver_quarantine"
 MASTER = "gold_listing_master_current"
 
@@ -30,19 +30,26 @@ TABLE_ORDER = (
 )
 
 
+def missing_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The rows of files that the table at ``path`` has no row of. Reads only that table's path column."""
+    if not has_data(spark, path):
+        return rows
+    done = read_layer(spark, path).select("source_file_path").distinct()
+    return rows.join(done, "source_file_path", "left_anti").select(*rows.columns)
+
+
 def ingest_raw(spark: SparkSession, files: DataFrame, sources: DataFrame, layout: Layout,
                clock: Column) -> dict[str, int]:
-    """Append raw rows for files whose path is not in the raw table yet; return the raw check
-    failure counts of the appended rows (checks never drop rows)."""
+    """Append raw rows for files whose path is not in the raw table yet. The raw check failure counts
+    of the appended rows are returned and added to the table of checks (checks never drop rows)."""
     raw_path = layout.table(BRONZE, RAW)
-    raw = bronze.raw_rows(files, sources, clock)
-    # The anti-join reads only the key column of the existing raw table.
-    if has_data(spark, raw_path):
-        seen = read_layer(spark, raw_path).select("source_file_path")
-        raw = raw.join(seen, "source_file_path", "left_anti").select(*bronze.RAW_COLUMNS)
+    raw = missing_files(spark, bronze.raw_rows(files, sources, clock), raw_path)
     observed, checks = quality.observe_expectations(raw, bronze.raw_checks(), "raw_checks")
     append_layer(observed, raw_path)
-    return dict(checks.get)
+    counts = dict(checks.get)
+    run = spark.range(1).select(clock.alias("ingestion_time"), *[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
+    append_layer(run, layout.table(BRONZE, RAW_CHECKS))
+    return counts
 
 
 def run_clock(spark: SparkSession, now: Column | None = None) -> Column:
@@ -55,19 +62,22 @@ def ingest(spark: SparkSession, files: DataFrame, sources: DataFrame, layout: La
            now: Column | None = None) -> dict[str, int]:
     """Append new files' raw rows, then their flat, cleaned, validated and quarantined rows.
 
+    Each table takes the files that it lacks from the one before it, so a run that was stopped at any
+    point is completed by the next, and two runs with the same clock do not mix.
+
     Returns the raw check failure counts of this run's new rows (rows are never dropped by them).
     """
     clock = run_clock(spark, now)
     checks = ingest_raw(spark, files, sources, layout, clock)
-    # Downstream tables read back exactly the rows this run appended (same clock).
-    new_raw = read_layer(spark, layout.table(BRONZE, RAW)).filter(F.col("ingestion_time") == clock)
-    append_layer(bronze.flatten_pages(new_raw), layout.table(BRONZE, FLAT))
-    new_flat = read_layer(spark, layout.table(BRONZE, FLAT)).filter(F.col("ingestion_time") == clock)
-    append_layer(silver.clean_listings(new_flat), layout.table(SILVER, CLEANED))
-    new_cleaned = read_layer(spark, layout.table(SILVER, CLEANED)).filter(F.col("ingestion_time") == clock)
-    valid, bad = silver.route(silver.judge(new_cleaned), clock)
-    append_layer(valid, layout.table(SILVER, VALIDATED))
-    append_layer(bad, layout.table(SILVER, QUARANTINE))
+
+    def carry(source: tuple[str, str], change, target: tuple[str, str]) -> None:
+        path = layout.table(*target)
+        append_layer(change(missing_files(spark, read_layer(spark, layout.table(*source)), path)), path)
+
+    carry((BRONZE, RAW), bronze.flatten_pages, (BRONZE, FLAT))
+    carry((BRONZE, FLAT), silver.clean_listings, (SILVER, CLEANED))
+    carry((SILVER, CLEANED), lambda rows: silver.route(silver.judge(rows), clock)[0], (SILVER, VALIDATED))
+    carry((SILVER, CLEANED), lambda rows: silver.route(silver.judge(rows), clock)[1], (SILVER, QUARANTINE))
     return checks
 
 

@@ -108,10 +108,10 @@ def route(judged: DataFrame, now: Column | None = None) -> tuple[DataFrame, Data
 
 # ---- the row feed ------------------------------------------------------------------------------
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def records(spark: SparkSession, tables_dir: str, table: str = "listing_records") -> DataFrame:
     """The delivered listing records (flat rows with lineage and a delivery ``record_id``)."""
     prepare_session(spark)
-    return spread(load(spark, tables_dir, "listing_records"))
+    return spread(load(spark, tables_dir, table))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ from hearth.operators.groups import broadcast_if_small
 
 FILE_COLUMNS = ("file_path", "file_name", "file_size", "mod_time", "content")
 
-# Files older than this (relative to the newest file seen) would be skipped by a file stream;
-# late deliveries are days old, so the window is set far beyond any delivery delay.
-STREAM_MAX_FILE_AGE = "3650d"
+# A file stream skips files that are older than this, counted from the newest one seen. Landing files
+# may have any modification time (unpacked archives often say 1970), so none may be too old.
+STREAM_MAX_FILE_AGE = "36500000d"
 
 # Row shape of Spark's binaryFile source (streams must declare it).
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

@@ -57,6 +57,7 @@ def test_decode_string_array(spark):
     assert one(spark, arrays.decode_string_array, '["Lift"," Lift ","na",null,"Gym"]') == ["Lift", "Gym"]
     assert one(spark, arrays.decode_string_array, "Lift, Gym") == ["Lift, Gym"]
     assert one(spark, arrays.decode_string_array, "[]") == []
+    assert one(spark, arrays.decode_string_array, '["Lift"], Gym') == ['["Lift"], Gym']
     assert one(spark, arrays.decode_string_array, None) is None
     assert one(spark, arrays.decode_string_array, '["PARK","Park","PARK"]') == ["PARK", "Park"]
 
@@ -141,3 +142,20 @@ def test_exact_median_and_malformed_flag(spark):
     flags = [r["bad"] for r in parse_envelope(pages, "t", fields.page_schema(), malformed_col="bad").collect()]
     assert flags == [True, False, False]
     assert fan_in([vals, vals]).count() == 16
+
+
+def test_pages_with_odd_elements_and_stray_text(spark):
+    from hearth.plans import bronze
+
+    # Made-up pages: a text among the listings, and text after the page.
+    pages = [("a", '{"resultList": [{"id": "1"}, "oops", {"id": "2"}]}'), ("b", '{"resultList": [{"id": "1"}, {"id": "2"}]} bye'), ("c", '{"resultList": [null, {"id": "3", "price": "x"}]}')]
+    counts = bronze.page_counts(spark.createDataFrame(pages, "source_file_path string, raw_json string"))
+    assert {tuple(r) for r in counts.collect()} == {("a", 3, 0), ("b", 1, 1), ("c", 2, 1)}
+
+
+def test_mean_keeps_very_large_values(spark):
+    from hearth.functions import measures
+
+    df = spark.createDataFrame([(1, 1e21), (1, 1000.0), (2, 0.125), (2, 0.135), (3, None)], "g int, v double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(measures.mean("v").alias("m")).collect()}
+    assert got == {1: (1e21 + 1000) / 2, 2: 0.13, 3: None}

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hearth.operators.components import connected_components
+from hearth.operators.components import connected_components, link_components
 from hearth.plans import crosspost, gold, model
 
 
@@ -44,19 +44,29 @@ def test_components_match_union_find(spark):
 
 
 def test_property_groups_on_built_listings(spark):
-    # Made-up current listings: 1-2 share a photo, 2-3 share a location signature, 4 stands alone.
+    # Made-up current listings. 1 and 2 share a photo and 2 and 3 a place, each with equal sizes. 4 is another
+    # floor of the same tower as 3; 5 and 6 share only a placeholder photo; 7 shares a photo but not the size.
     rows = [
-        (1, 11, ["a.jpg"], True, 12.0, 77.0, 2, 900.0),
-        (2, 12, ["a.jpg", "b.jpg"], True, 12.5, 77.5, 3, 1200.0),
-        (3, 13, ["c.jpg"], True, 12.5, 77.5, 3, 1200.0),
-        (4, 11, None, False, 0.0, 0.0, 3, 1200.0),
+        (1, 11, ["a.jpg"], True, 12.0, 77.0, 1, 3, 1200.0),
+        (2, 12, ["a.jpg", "b.jpg"], True, 12.5, 77.5, 4, 3, 1200.0),
+        (3, 13, ["c.jpg"], True, 12.5, 77.5, 4, 3, 1200.0),
+        (4, 11, None, True, 12.5, 77.5, 5, 3, 1200.0),
+        (5, 14, ["https://x.example/no-photo.jpg"], False, 0.0, 0.0, 1, 2, 800.0),
+        (6, 15, ["https://x.example/no-photo.jpg"], False, 0.0, 0.0, 1, 2, 800.0),
+        (7, 15, ["a.jpg"], False, 0.0, 0.0, 1, 2, 800.0),
     ]
-    df = spark.createDataFrame(rows, "listing_id long, owner_id long, all_image_paths array<string>, "
-                                     "has_coordinates boolean, latitude double, longitude double, bedrooms long, "
-                                     "covered_area_sqft double")
+    df = spark.createDataFrame(rows, "listing_id long, owner_id long, all_image_paths array<string>, has_coordinates boolean, "
+                                     "latitude double, longitude double, floor_no long, bedrooms long, covered_area_sqft double")
     got = {r["listing_id"]: (r["property_id"], r["group_listings"], r["group_sellers"])
            for r in crosspost.property_groups(df).collect()}
-    assert got == {1: (1, 3, 3), 2: (1, 3, 3), 3: (1, 3, 3), 4: (4, 1, 1)}
+    assert got == {1: (1, 3, 3), 2: (1, 3, 3), 3: (1, 3, 3), **{i: (i, 1, 1) for i in (4, 5, 6, 7)}}
+
+
+def test_long_chains_and_odd_links(spark):
+    links = [(i, i + 1) for i in range(1000)] + [(5000, 5000), (None, 3), (6001, 6000), (6000, 6001)]
+    got = {r["node"]: r["component"] for r in link_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**{i: 0 for i in range(1001)}, 5000: 5000, 6000: 6000, 6001: 6000}
+    assert link_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_model_beats_constant_on_held_out_listings(spark, data_root):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearth.operators.groups import compare_to_parent
 from hearth.plans import bronze, gold, marts, runner, silver
 from hearth.session import scratch_path
+from hearth.sources.layers import Layout
 
 T0 = dt.datetime(2026, 6, 30, 12, 0)
 
@@ -152,7 +153,8 @@ def test_invariants_on_tables(spark, small_tables):
     master = gold.listing_master_current(spark, small_tables)
     n = master.count()
     assert master.select("listing_id").distinct().count() == n
-    assert len(master.columns) == 119
+    assert len(master.columns) == 118
+    assert "validated_timestamp" in master.columns and "is_valid" not in master.columns
     for name, build in marts.MARTS.items():
         total = build(master).agg(F.sum("listing_count")).first()[0]
         if name != "gold_project_summary":
@@ -189,3 +191,17 @@ def test_raw_ingest_rerun_appends_nothing(spark, files, sources):
     second = runner.ingest_raw(spark, files, sources, layout, runner.run_clock(spark))
     assert second["files"] == 0
     assert read_layer(spark, layout.table("bronze", "listings_raw")).count() == 7
+
+
+def test_stopped_runs_are_completed(spark, files, sources):
+    whole, stopped = Layout(scratch_path(spark, "test-whole")), Layout(scratch_path(spark, "test-stopped"))
+    runner.ingest(spark, files, sources, whole, F.lit(T0))
+    expected = runner.table_counts(spark, whole).collect()
+    # A first run that ends after the raw table, and a second one that ends after the flat table.
+    runner.ingest_raw(spark, files, sources, stopped, F.lit(T0))
+    raw = runner.read_layer(spark, stopped.table(runner.BRONZE, runner.RAW))
+    runner.append_layer(bronze.flatten_pages(raw), stopped.table(runner.BRONZE, runner.FLAT))
+    for _ in range(2):
+        runner.ingest(spark, files, sources, stopped, F.lit(T0))
+    assert runner.table_counts(spark, stopped).collect() == expected
+    assert runner.read_layer(spark, stopped.table(runner.BRONZE, runner.RAW_CHECKS)).count() == 3
