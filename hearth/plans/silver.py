@@ -137,6 +137,11 @@ def _stage(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> Da
     return distinct_records(cleaned_deliveries(spark, tables_dir).select("record_id", *columns))
 
 
+def clean_listing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole silver table: every delivered record once, all fields cleaned."""
+    return cleaned_records(spark, tables_dir).drop("record_id")
+
+
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null tokens and whitespace cleaned in free-text fields."""
     return _stage(spark, tables_dir, ("city_name", "locality_name", "owner_name", "company_name",
