@@ -55,13 +55,13 @@ def flatten_pages(raw: DataFrame) -> DataFrame:
     return project_fields(exploded, "__listing", fields.listing_key_map(), carry=fields.LINEAGE_RENAMES)
 
 
-def page_counts(raw: DataFrame) -> DataFrame:
+def page_counts(raw: DataFrame, *carry: Column | str) -> DataFrame:
     """Per raw page: flat rows it yields, and how many of them hold no listing. No shuffle."""
     parsed = parse_envelope(raw, "raw_json", fields.page_schema(), into="__page")
     arr = F.col("__page.resultList")
     n = F.coalesce(F.array_size(arr), F.lit(0))
     return parsed.select(
-        "source_file_path",
+        "source_file_path", *carry,
         F.when(n > 0, n).otherwise(F.lit(1)).cast("long").alias("listing_rows"),
         F.when(n > 0, F.array_size(F.filter(arr, lambda x: x.isNull()))).otherwise(F.lit(1))
         .cast("long").alias("null_listing_rows"),
