@@ -53,12 +53,13 @@ def validated(evaluated: DataFrame, now: Column) -> DataFrame:
 def expectation_counts(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """One row: the row count as ``files`` and, per check, the rows failing it (NULL fails).
 
-    Checks only count; nothing is dropped. For streams use ``observe_expectations``.
+    Checks only count; nothing is dropped.
     """
-    return df.agg(*_check_aggs(checks))
+    return df.agg(*check_counts(checks))
 
 
-def _check_aggs(checks: Mapping[str, Column]) -> list[Column]:
+def check_counts(checks: Mapping[str, Column]) -> list[Column]:
+    """Aggregates: the row count as ``files`` and each check's failures."""
     aggs = [F.count(F.lit(1)).alias("files")]
     aggs += [F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"{n}_failures") for n, cond in checks.items()]
     return aggs
@@ -69,12 +70,7 @@ def observe_expectations(df: DataFrame, checks: Mapping[str, Column],
     """Attach the same failure counts as observed metrics; rows flow through unchanged.
 
     Returns the observed frame and its ``Observation``, whose ``get`` holds the counts once an
-    action on the frame has run. For streams use ``observe_stream_expectations``.
+    action on the frame has run.
     """
     obs = Observation(name)
-    return df.observe(obs, *_check_aggs(checks)), obs
-
-
-def observe_stream_expectations(df: DataFrame, checks: Mapping[str, Column], name: str) -> DataFrame:
-    """Per-micro-batch failure counts, reported under ``name`` in the query's progress."""
-    return df.observe(name, *_check_aggs(checks))
+    return df.observe(obs, *check_counts(checks)), obs

@@ -201,12 +201,6 @@ def parse_month_year_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_id", "available_from", dates.parse_month_year(F.col("possession_status")).alias("possession_month")))
 
 
-def validate_listing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule outcome per record."""
-    judged = judge(cleaned_deliveries(spark, tables_dir))
-    return distinct_records(judged.select("record_id", quality.FAILED, quality.FAILED_COUNT, quality.IS_VALID))
-
-
 # ---- DuckDB statement of the same cleaning and rules (tests compare the Spark jobs with it) ----------
 
 def _sql_text(col: str) -> str:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearth.operators import quality
@@ -12,38 +11,40 @@ from hearth.plans import bronze, silver
 from hearth.plans.runner import BRONZE, CLEANED, FLAT, QUARANTINE, RAW, SILVER, VALIDATED
 from hearth.session import prepare_session
 from hearth.sources.files import scan_files
-from hearth.sources.layers import Layout, read_layer_stream
+from hearth.sources.layers import Layout, has_data, read_layer, read_layer_stream
 
 
-def run_append(df: DataFrame, path: str, checkpoint: str, name: str | None = None) -> list[dict[str, Any]]:
+def run_append(df: DataFrame, path: str, checkpoint: str) -> None:
     """Append a streaming frame to a Parquet table until all available input is processed.
 
     The file sink and checkpoint give exactly-once appends: a restart resumes after the last
     committed batch, and a batch that was running when the stream stopped is redone, not doubled.
-    Returns the progress reports of the micro-batches of this run.
     """
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+    query = (df.writeStream.format("parquet").outputMode("append")
+             .option("path", path).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return [p for p in query.recentProgress if p.get("numInputRows", 0) > 0 or p.get("observedMetrics")]
 
 
 def stream_landing(spark: SparkSession, landing_root: str, sources: DataFrame, layout: Layout,
-                   glob: str | None = None, max_files_per_trigger: int | None = None) -> list[dict[str, Any]]:
+                   glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Ingest files that arrived under ``landing_root`` since the last run into the raw table.
 
-    All sources are read by one streaming query; the five raw checks are counted per micro-batch
-    (reported as observed metrics ``raw_checks``) without dropping rows. ``ingestion_time`` is the
-    micro-batch clock.
+    All sources are read by one streaming query. ``ingestion_time`` is the micro-batch clock, by which
+    ``batch_checks`` counts the raw checks.
     """
     prepare_session(spark)
     files = scan_files(spark, landing_root, glob, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    raw = quality.observe_stream_expectations(bronze.raw_rows(files, sources), bronze.raw_checks(), "raw_checks")
-    return run_append(raw, layout.table(BRONZE, RAW), layout.checkpoint(RAW))
+    run_append(bronze.raw_rows(files, sources), layout.table(BRONZE, RAW), layout.checkpoint(RAW))
+
+
+def batch_checks(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rows and failures of the five raw checks for every micro-batch that added rows to the raw table.
+
+    They are counted from the stored rows, so no batch is missing, however long the stream has run.
+    """
+    raw = read_layer(spark, layout.table(BRONZE, RAW))
+    return raw.groupBy("ingestion_time").agg(*quality.check_counts(bronze.raw_checks()))
 
 
 def _schema_of(spark: SparkSession, schema: StructType, transform) -> StructType:
@@ -58,38 +59,32 @@ def raw_schema(spark: SparkSession) -> StructType:
 
 
 def stream_bronze_to_silver(spark: SparkSession, landing_root: str, sources: DataFrame, layout: Layout,
-                            glob: str | None = None, max_files_per_trigger: int | None = None) -> dict[str, Any]:
+                            glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Carry new landing files through the raw, flat, cleaned, validated and quarantine tables.
 
     Each table is appended by its own checkpointed stream reading the previous table's new rows,
     so a new file adds only its own rows downstream and a restart repeats nothing.
     """
     prepare_session(spark)
-    report = {"raw": stream_landing(spark, landing_root, sources, layout, glob, max_files_per_trigger)}
+    stream_landing(spark, landing_root, sources, layout, glob, max_files_per_trigger)
     raw_s = raw_schema(spark)
     flat_s = _schema_of(spark, raw_s, bronze.flatten_pages)
     clean_s = _schema_of(spark, flat_s, silver.clean_listings)
 
     raw = read_layer_stream(spark, layout.table(BRONZE, RAW), raw_s)
-    report["flat"] = run_append(bronze.flatten_pages(raw), layout.table(BRONZE, FLAT), layout.checkpoint(FLAT))
+    run_append(bronze.flatten_pages(raw), layout.table(BRONZE, FLAT), layout.checkpoint(FLAT))
 
     flat = read_layer_stream(spark, layout.table(BRONZE, FLAT), flat_s)
-    report["cleaned"] = run_append(silver.clean_listings(flat), layout.table(SILVER, CLEANED),
-                                   layout.checkpoint(CLEANED))
+    run_append(silver.clean_listings(flat), layout.table(SILVER, CLEANED), layout.checkpoint(CLEANED))
 
     valid, _ = silver.route(silver.judge(read_layer_stream(spark, layout.table(SILVER, CLEANED), clean_s)))
-    report["validated"] = run_append(valid, layout.table(SILVER, VALIDATED), layout.checkpoint(VALIDATED))
+    run_append(valid, layout.table(SILVER, VALIDATED), layout.checkpoint(VALIDATED))
     _, bad = silver.route(silver.judge(read_layer_stream(spark, layout.table(SILVER, CLEANED), clean_s)))
-    report["quarantine"] = run_append(bad, layout.table(SILVER, QUARANTINE), layout.checkpoint(QUARANTINE))
-    return report
+    run_append(bad, layout.table(SILVER, QUARANTINE), layout.checkpoint(QUARANTINE))
 
 
 def source_counts(spark: SparkSession, layout: Layout, sources: DataFrame) -> DataFrame:
     """Per source: raw files, flat rows, and flat rows split into validated and quarantined."""
-    from pyspark.sql import functions as F
-
-    from hearth.sources.layers import has_data, read_layer
-
     def per_source(layer: str, table: str, name: str) -> DataFrame | None:
         path = layout.table(layer, table)
         if not has_data(spark, path):

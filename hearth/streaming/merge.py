@@ -2,14 +2,14 @@
 
 State lives under one root, keyed by micro-batch id:
 
-* ``versions/batch_id=<n>/``              - the distinct (listing_id, record_id) pairs of valid
+* ``versions/batch_id=<n>/bucket=<b>/``   - the distinct (listing_id, record_id) pairs of valid
   records seen in batch ``n``; the number of distinct record ids per listing is its
   ``valid_versions``.
 * ``current/batch_id=<n>/bucket=<b>/``    - the rows of hash bucket ``b`` of the current table as
   rewritten by batch ``n``.
 
 Listings are spread over ``BUCKETS`` hash buckets. Batch ``n`` rewrites only the buckets its records
-touch: it reads each touched bucket's newest version older than ``n``, replaces the listings it
+touch: it reads the versions seen in these buckets and each touched bucket's newest version older than ``n``, replaces the listings it
 touches (a stored row is replaced only when a new record wins under the version order), and writes
 the whole new bucket under ``batch_id=<n>``. Untouched buckets keep their older versions, so a small
 batch rewrites a small part of the table. Replaying a batch after a failure overwrites its own
@@ -78,19 +78,25 @@ def read_current(spark: SparkSession, root: str, before: int | None = None,
     return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
+def seen_versions(spark: SparkSession, root: str, up_to: int, only: set[int]) -> DataFrame:
+    """The versions that batches up to ``up_to`` brought to the buckets in ``only``; other folders are not read."""
+    stored = spark.read.schema("listing_id bigint, record_id bigint, batch_id int, bucket int").parquet(f"{root}/versions")
+    return stored.filter((F.col("batch_id") <= up_to) & F.col("bucket").isin(*only))
+
+
 def merge_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
     """Merge one micro-batch of flat listing records into the current table under ``root``."""
     spark = batch.sparkSession
     valid = silver.judge(silver.clean_listings(batch)).filter(F.col("is_valid"))
     candidates = valid.select(*STATE_COLUMNS)
-    candidates.select("listing_id", "record_id").distinct().write.mode("overwrite").parquet(
-        f"{root}/versions/batch_id={batch_id}")
-    pairs = spark.read.parquet(f"{root}/versions").filter(F.col("batch_id") <= batch_id)
-    touched = pairs.filter(F.col("batch_id") == batch_id).select("listing_id").distinct()
-    # At most ``buckets`` small integers reach the driver.
-    touched_buckets = {r[0] for r in touched.select(bucket_of(F.col("listing_id"), buckets)).distinct().collect()}
+    arrived = f"{root}/versions/batch_id={batch_id}"
+    (candidates.select("listing_id", "record_id", bucket_of(F.col("listing_id"), buckets).alias("bucket")).distinct()
+     .write.mode("overwrite").partitionBy("bucket").parquet(arrived))
+    touched_buckets = set(_ids(spark, arrived, "bucket="))
     if not touched_buckets:
         return
+    pairs = seen_versions(spark, root, batch_id, touched_buckets)
+    touched = pairs.filter(F.col("batch_id") == batch_id).select("listing_id").distinct()
     previous = read_current(spark, root, before=batch_id, only=touched_buckets)
     counts = (pairs.join(touched, "listing_id", "left_semi").groupBy("listing_id")
               .agg(F.count_distinct("record_id").alias("valid_versions")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearth.plans import bronze, gold, marts, reports, silver
+from hearth.plans import bronze, gold, marts, reports, silver, validation
 from tests.oracle import compare, duck
 
 CASES = {
@@ -17,7 +17,7 @@ CASES = {
     "parse_modified_time": (silver.parse_modified_time, silver.PARSE_MODIFIED_TIME_SQL),
     "parse_listing_timestamps": (silver.parse_listing_timestamps, silver.PARSE_LISTING_TIMESTAMPS_SQL),
     "parse_month_year_fields": (silver.parse_month_year_fields, silver.PARSE_MONTH_YEAR_FIELDS_SQL),
-    "validate_listing_rules": (silver.validate_listing_rules, silver.VALIDATE_LISTING_RULES_SQL),
+    "validate_listing_rules": (validation.validate_listing_rules, silver.VALIDATE_LISTING_RULES_SQL),
     "current_listing_versions": (gold.current_listing_versions, gold.CURRENT_LISTING_VERSIONS_SQL),
     "listing_unit_prices": (gold.listing_unit_prices, gold.LISTING_UNIT_PRICES_SQL),
     "listing_outlier_mask": (gold.listing_outlier_mask, gold.LISTING_OUTLIER_MASK_SQL),

@@ -10,7 +10,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [silver.validate_listing_rules, gold.current_listing_versions,
+@pytest.mark.parametrize("job", [silver.title_case_categories, gold.current_listing_versions,
                                  marts.city_summary_job, marts.price_benchmark_job, reports.top_sellers_by_city,
                                  reports.listing_version_history])
 def test_no_python_udfs(spark, small_tables, job):
@@ -38,7 +38,7 @@ def test_master_medians_are_broadcast(spark, small_tables):
 
 
 def test_redelivery_dedup_shuffles_only_output_columns(spark, small_tables):
-    df = silver.validate_listing_rules(spark, small_tables)
+    df = silver.title_case_categories(spark, small_tables)
     text = df._jdf.queryExecution().sparkPlan().toString()
     partial = [line for line in text.split("\n") if "Aggregate(key" in line and "partial_first" in line]
     assert partial

@@ -53,6 +53,9 @@ def test_landing_stream_restarts_and_matches_batch(spark):
     assert raw.count() == 3
     new = raw.filter(F.col("source_file_path") == "/landing/src_a/d2/page_0001.json").first()
     assert new["raw_json"] == PAGE % 3 and new["city"] == "Alpha"
+    # Every micro-batch has its check counts.
+    checks = ingest.batch_checks(spark, layout).orderBy("ingestion_time").collect()
+    assert [(r["files"], r["city_present_failures"]) for r in checks] == [(2, 0), (1, 0)]
     batch = bronze.raw_rows(scan_files(spark, root), src).drop("ingestion_time")
     assert sorted(batch.collect()) == sorted(raw.drop("ingestion_time").collect())
 
@@ -93,6 +96,9 @@ def test_merge_equals_batch_and_replay_is_harmless(spark, small_tables):
     merge.merge_batch(one, len(batches), state)
     written = merge._ids(spark, f"{state}/current/batch_id={len(batches)}", "bucket=")
     assert len(written) == 1
+    # It also reads only that bucket of the version history.
+    history = merge.seen_versions(spark, state, len(batches), {written[0]}).withColumn("file", F.input_file_name())
+    assert all(f"/bucket={written[0]}/" in r["file"] for r in history.select("file").distinct().collect())
     assert sorted(merge.current_table(spark, state).collect()) == first
 
 
