@@ -25,9 +25,9 @@ def store_validation(cleaned: DataFrame, layout: Layout, clock: Column) -> None:
 
 
 def validate_feed(spark: SparkSession, tables_dir: str) -> Layout:
-    """Write the three tables of the record feed under a new folder."""
+    """Write the three tables of the record feed under a new folder. A redelivered record is stored as often as it came."""
     layout = Layout(scratch_path(spark, "validation"))
-    store_validation(silver.cleaned_records(spark, tables_dir), layout, run_clock(spark))
+    store_validation(silver.cleaned_deliveries(spark, tables_dir), layout, run_clock(spark))
     return layout
 
 
@@ -36,7 +36,7 @@ def validate_listing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = validate_feed(spark, tables_dir)
     valid, held = (read_layer(spark, layout.table(SILVER, name)) for name in (VALIDATED, QUARANTINE))
     outcome = ["record_id", FAILED, FAILED_COUNT, IS_VALID]
-    return valid.withColumn(IS_VALID, F.lit(True)).select(*outcome).unionByName(held.select(*outcome))
+    return silver.distinct_records(valid.withColumn(IS_VALID, F.lit(True)).select(*outcome).unionByName(held.select(*outcome)))
 
 
 def release_rule(spark: SparkSession, layout: Layout, rule: str) -> DataFrame:
@@ -58,7 +58,7 @@ def release_rule(spark: SparkSession, layout: Layout, rule: str) -> DataFrame:
     winners = versions.groupBy("listing_id").agg(
         F.max("version").alias("now"), F.max(F.when(~c("released"), c("version"))).alias("old"))
     wins = c("now.record_id") == c("record_id")
-    outcome = materialize(join_on_keys(released.select("record_id", "listing_id"), winners, ["listing_id"], "inner").select(
+    outcome = materialize(join_on_keys(released.select("record_id", "listing_id").distinct(), winners, ["listing_id"], "inner").select(
         "record_id", "listing_id", wins.alias("becomes_current"), F.when(wins, c("old.record_id")).alias("replaced_record_id")), "released")
 
     passed = released.withColumns({FAILED: F.array().cast("array<string>"), FAILED_COUNT: F.lit(0), "validated_timestamp": run_clock(spark)})

@@ -24,7 +24,7 @@ def test_each_cleaned_row_is_validated_or_held_then_released(spark, small_tables
     layout = validation.validate_feed(spark, small_tables)
     valid, held = ids(table(spark, layout, VALIDATED)), ids(table(spark, layout, QUARANTINE))
     everything = ids(table(spark, layout, CLEANED))
-    assert sorted(valid + held) == everything == ids(silver.records(spark, small_tables).select("record_id").distinct())
+    assert sorted(valid + held) == everything == ids(silver.records(spark, small_tables))
 
     judged = silver.judge(table(spark, layout, CLEANED)).select("record_id", "listing_id", FAILED, *[f for f in gold.VERSION_FIELDS if f != "record_id"])
     without = judged.filter(F.size(F.array_remove(FAILED, "has_images")) == 0)
@@ -37,7 +37,7 @@ def test_each_cleaned_row_is_validated_or_held_then_released(spark, small_tables
     released = validation.release_rule(spark, layout, "has_images")
     assert {r[0]: tuple(r[1:]) for r in released.collect()} == expected != {}
     assert ids(table(spark, layout, VALIDATED)) == ids(without)
-    assert ids(table(spark, layout, QUARANTINE)) == sorted(set(held) - set(expected))
+    assert ids(table(spark, layout, QUARANTINE)) == [record for record in held if record not in expected]
     assert validation.release_rule(spark, layout, "has_images").count() == 0
     assert ids(table(spark, layout, VALIDATED)) == ids(without)
 
