@@ -65,19 +65,6 @@ def append_layer(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, key: str) -> DataFrame:
-    """Append only rows whose ``key`` is not in the table yet; return the rows appended.
-
-    Makes a rerun over the same input append nothing. The anti-join reads only the key column of
-    the existing table.
-    """
-    if has_data(spark, path):
-        seen = spark.read.parquet(path).select(key)
-        df = df.join(seen, df[key] == seen[key], "left_anti")
-    append_layer(df, path)
-    return df
-
-
 def publish_snapshot(df: DataFrame, path: str) -> None:
     """Replace a snapshot table with the current result."""
     df.write.mode("overwrite").parquet(path)
