@@ -5,8 +5,6 @@ All of them are NULL-preserving and built from Spark's own string functions (no
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,22 +29,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _token_pattern(tokens: tuple[str, ...]) -> str:
-    # Anchored with \z (true end of input): '$' would also match before a final line break.
-    return "^(" + "|".join(re.escape(t) for t in tokens) + ")\\z"
-
-
 def null_tokens(col: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """NULL when the lower-cased, space-trimmed value is one of ``tokens``; else the value unchanged."""
     c = _c(col)
-    return F.when(F.lower(F.trim(c)).rlike(_token_pattern(tokens)), F.lit(None)).otherwise(c)
+    return F.when(F.lower(F.trim(c)).isin(*tokens), F.lit(None)).otherwise(c)
 
 
 def clean_text(col: Column | str) -> Column:
     """Null tokens first, then every whitespace run becomes one space, then trim.
 
     The token test runs before whitespace is collapsed, so a lone tab becomes '' and
-    'null' followed by a newline stays the word 'null'. Idempotent.
+    'null' followed by a newline stays the word 'null'.
     """
     c = null_tokens(col)
     return F.trim(F.regexp_replace(c, _WS_TO_COLLAPSE, " "))

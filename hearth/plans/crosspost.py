@@ -54,5 +54,5 @@ def property_groups(current: DataFrame) -> DataFrame:
 def cross_posted_property_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property groups over the current listings of the record feed and of the feeds with reposts."""
     delivered = silver.records(spark, tables_dir).unionByName(silver.records(spark, tables_dir, "reposted_records"))
-    judged = silver.judge(silver.clean_listings(delivered)).filter(F.col("is_valid"))
-    return property_groups(materialize(gold.enrich(gold.current_versions(judged)).select(*GROUPING_COLUMNS), "current-listings"))
+    current = gold.current_valid_versions(silver.judge(silver.clean_listings(delivered)))
+    return property_groups(materialize(gold.enrich(current).select(*GROUPING_COLUMNS), "current-listings"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hearth.functions import arrays, dates, derive, measures, text
 from hearth.operators.groups import broadcast_if_small, join_on_keys, with_group_stats
 from hearth.operators.latest import latest_per_key
+from hearth.operators.quality import IS_VALID
 from hearth.plans import fields, silver
 from hearth.session import materialize
 
@@ -52,9 +53,24 @@ def current_versions(valid: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["listing_id"], version_order(valid.columns))
 
 
+def judged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of the record feed with their rule outcome (redelivered copies included)."""
+    return silver.judge(silver.clean_listings(silver.records(spark, tables_dir)))
+
+
+def current_valid_versions(judged: DataFrame) -> DataFrame:
+    """The winning valid version per ``listing_id`` of rows that the rules have judged.
+
+    Valid rows rank before all others and the test comes last. A filter on ``is_valid`` in front of the
+    ranking would be moved below the cleaning, which then runs once for the filter and once for the rows.
+    """
+    order = [F.col(IS_VALID).desc(), *version_order(judged.columns)]
+    return latest_per_key(judged, ["listing_id"], order).filter(F.col(IS_VALID))
+
+
 def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows of the record feed (redelivered copies included; they never change a winner)."""
-    return silver.judge(silver.clean_listings(silver.records(spark, tables_dir))).filter(F.col("is_valid"))
+    return judged_records(spark, tables_dir).filter(F.col(IS_VALID))
 
 
 # Version order as struct fields: Spark orders structs field by field with NULL lowest, so the
@@ -69,11 +85,12 @@ def current_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct count, both combined per map task before the shuffle, so a listing delivered very many
     times never gathers its rows in one task and the feed is scanned once.
     """
-    valid = valid_records(spark, tables_dir)
-    agg = valid.groupBy("listing_id").agg(
-        F.max(F.struct(*[F.col(f) for f in VERSION_FIELDS])).alias("w"),
-        F.count_distinct("record_id").alias("valid_versions"))
-    return agg.select("listing_id", F.col("w.record_id").alias("record_id"), F.col("w.modified_ts").alias("modified_ts"),
+    rows = judged_records(spark, tables_dir)
+    valid = lambda value: F.when(F.col(IS_VALID), value)
+    agg = rows.groupBy("listing_id").agg(
+        F.max(valid(F.struct(*[F.col(f) for f in VERSION_FIELDS]))).alias("w"),
+        F.count_distinct(valid(F.col("record_id"))).alias("valid_versions"))
+    return agg.filter(F.col("w").isNotNull()).select("listing_id", F.col("w.record_id").alias("record_id"), F.col("w.modified_ts").alias("modified_ts"),
                       F.col("w.ingestion_time").alias("ingestion_time"), "valid_versions")
 
 
@@ -176,21 +193,25 @@ def listing_master(validated: DataFrame, as_of: dt.date | str | None = DEFAULT_A
     read only their key and value columns from it and are joined back (broadcast after a size
     check), so the deduplication shuffle runs once and the wide rows are never shuffled again.
     """
-    base = materialize(enrich(current_versions(validated), as_of), "listing-master-base")
-    return with_locality_medians(base)
+    return master_of(current_versions(validated), as_of)
+
+
+def master_of(current: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
+    """The master of rows that are the winning versions already."""
+    return with_locality_medians(materialize(enrich(current, as_of), "listing-master-base"))
 
 
 def current_listings(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """Current listings of the record feed with every per-listing derived column (no medians)."""
-    return enrich(current_versions(valid_records(spark, tables_dir)), as_of)
+    return enrich(current_valid_versions(judged_records(spark, tables_dir)), as_of)
 
 
 # ---- per-listing reports ---------------------------------------------------------------------------
 
 def listing_master_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full current listing master of the record feed, in the columns of the published table."""
-    valid, _ = silver.route(silver.judge(silver.clean_listings(silver.records(spark, tables_dir))))
-    return listing_master(valid).drop("record_id")
+    valid, _ = silver.route(current_valid_versions(judged_records(spark, tables_dir)))
+    return master_of(valid).drop("record_id")
 
 
 def listing_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

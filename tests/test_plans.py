@@ -20,9 +20,17 @@ def test_no_python_udfs(spark, small_tables, job):
 
 
 def test_top1_is_limited_before_the_shuffle(spark, small_tables):
-    valid = gold.valid_records(spark, small_tables)
-    text = gold.current_versions(valid)._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in text and "Partial" in text
+    for current in (gold.current_versions(gold.valid_records(spark, small_tables)),
+                    gold.current_valid_versions(gold.judged_records(spark, small_tables))):
+        text = current._jdf.queryExecution().sparkPlan().toString()
+        assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("job", [marts.city_median_price, gold.current_listing_versions, marts.city_summary_job])
+def test_rows_are_cleaned_once(spark, small_tables, job):
+    lines = job(spark, small_tables)._jdf.queryExecution().sparkPlan().toString().split("\n")
+    assert not [line for line in lines if "Filter" in line.split("(")[0] and "regexp_replace" in line]
+    assert sum("regexp_replace(CASE WHEN lower(trim(listing_id" in line for line in lines) == 1
 
 
 def test_scan_reads_only_needed_columns(spark, small_tables):
