@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +12,7 @@ from hearth.operators import quality
 from hearth.plans import bronze, silver
 from hearth.plans.runner import BRONZE, CLEANED, FLAT, QUARANTINE, RAW, SILVER, VALIDATED
 from hearth.session import prepare_session
-from hearth.sources.files import scan_files
+from hearth.sources.files import fan_in, scan_files
 from hearth.sources.layers import Layout, has_data, read_layer, read_layer_stream
 
 
@@ -31,13 +33,20 @@ def stream_landing(spark: SparkSession, landing_root: str, sources: DataFrame, l
     """Ingest files that arrived under ``landing_root`` since the last run into the raw table.
 
     All sources are read by one streaming query. ``ingestion_time`` is the micro-batch clock, by which
-    ``batch_checks`` counts the raw checks.
+    ``batch_checks`` counts the raw checks. A source that joins later under a landing root of its own gets
+    a ``layout`` of its own too, and with it a checkpoint and tables that the others never touch;
+    ``read_all`` reads them together.
     """
     prepare_session(spark)
     files = scan_files(spark, landing_root, glob, streaming=True, max_files_per_trigger=max_files_per_trigger)
     run_append(bronze.raw_rows(files, sources), layout.table(BRONZE, RAW), layout.checkpoint(RAW))
 
 
+def read_all(spark: SparkSession, layouts: Sequence[Layout], layer: str, table: str) -> DataFrame:
+    """One table of several layouts as a single frame."""
+    return fan_in([read_layer(spark, layout.table(layer, table)) for layout in layouts])
+
+
 def batch_checks(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rows and failures of the five raw checks for every micro-batch that added rows to the raw table.
 

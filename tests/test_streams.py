@@ -60,6 +60,22 @@ def test_landing_stream_restarts_and_matches_batch(spark):
     assert sorted(batch.collect()) == sorted(raw.drop("ingestion_time").collect())
 
 
+def test_a_source_joins_later_with_its_own_checkpoint(spark):
+    first, late = (scratch_path(spark, "test-landing") for _ in range(2))
+    old, new = (Layout(scratch_path(spark, "test-stream-tables")) for _ in range(2))
+    write_file(first, "/landing/src_a/page_0001.json", PAGE % 1)
+    ingest.stream_bronze_to_silver(spark, first, sources(spark), old)
+    before = {path: os.stat(path).st_mtime_ns for root, _, names in os.walk(local(old.root)) for path in (os.path.join(root, n) for n in names)}
+    write_file(late, "/landing/src_c/page_0001.json", PAGE % 2)
+    joined = spark.createDataFrame([("src_c", "rest_api", "Gamma", "/landing/src_c/")], sources(spark).schema)
+    for _ in range(2):
+        ingest.stream_bronze_to_silver(spark, late, joined, new)
+    assert before == {path: os.stat(path).st_mtime_ns for root, _, names in os.walk(local(old.root)) for path in (os.path.join(root, n) for n in names)}
+    for table in (("bronze", "listings_raw"), ("silver", "silver_validated")):
+        rows = ingest.read_all(spark, [old, new], *table)
+        assert sorted(r["source_name"] for r in rows.collect()) == ["src_a", "src_c"]
+
+
 def test_chained_streams_split_flat_rows(spark):
     root = scratch_path(spark, "test-landing-chain")
     layout = Layout(scratch_path(spark, "test-chain-tables"))
