@@ -264,7 +264,10 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller id; rows without an id stay."""
+    """``docs`` without the near-duplicates of a document with a smaller id.
+
+    Rows without an id stay, and so do all rows of a repeated id that is kept.
+    """
     extra = similar_documents(docs).filter("class_id != doc_id").select(F.col("doc_id").alias("extra_id")).distinct()
     return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
 
