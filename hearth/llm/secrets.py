@@ -5,6 +5,7 @@ known prefix, a long hexadecimal string. Others mean nothing alone: an account n
 string, a service address. These weak parts are linked: if an identifier and a secret part, or a secret
 part and an address, stand within ``SCOPE`` characters of each other (with no blank line between), both
 are reported. An access key or an assignment counts as an identifier or a secret for the parts around it.
+One value never counts as both identifier and secret, but an address is completed by a secret part within it.
 
 A null text is read as empty; texts without secrets give zero counts and an empty list. Spans count
 characters, end exclusive. Repeated rows give equal results.
@@ -32,8 +33,8 @@ LEAST_ASSIGNED = 8
 SCOPE = 200
 REDACTED = "[REDACTED]"
 
-IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account(?:_id)?|client_?id|access_?key(?:_id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,})""", re.ASCII | re.IGNORECASE)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?<!secret_)(?:user(?:name)?|login|account(?:_id|_?name)?|client_?id|access_?key(?:_id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,})""", re.ASCII | re.IGNORECASE)
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b", re.ASCII)
 #: Parts that complete each other.
 COMPLEMENTS = {"identifier": ("random", "assign", "hex"), "random": ("identifier", "access", "endpoint"), "endpoint": ("random", "assign", "hex")}
@@ -96,6 +97,8 @@ def link_parts(text: str, strong: list[Span], weak: list[Span], scope: int = SCO
             if kind in starts:
                 low = bisect_left(starts[kind], part[0] - scope - lengths[kind])
                 for other in by_kind[kind][low : bisect_left(starts[kind], part[1] + scope)]:
+                    if "endpoint" not in (part[2], kind) and other[0] < part[1] and part[0] < other[1]:
+                        continue
                     gap = text[min(part[1], other[1]) : max(part[0], other[0])]
                     if len(gap) <= scope and "\n\n" not in gap:
                         return True

@@ -130,6 +130,9 @@ KEY, RANDOM = "AKIA" + "EXAMPLE" * 2, "wJalrXUt9bFEMI7K7MDENG9bPxR4fiCY"
     ("é " + "ab12" * 8, ["hex"]), (KEY + "!", ["access"]), ("AKIA123", []), (f"see {RANDOM} here", []),
     (f"user = anna\nvalue {RANDOM}", ["identifier", "random"]), (f"user = anna\n\nvalue {RANDOM}", []), (f"user = anna {'x ' * 150}{RANDOM}", []),
     (f"{RANDOM} at https://db.example/x", ["random", "endpoint"]), ("user = anna at https://db.example/x", []),
+    (f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={RANDOM}", ["access", "random"]), (f"AWS_SECRET_ACCESS_KEY={RANDOM}\nREGION=north", []),
+    (f"DB_USER=anna\nDB_PASS={RANDOM}", ["identifier", "random"]), (f"AccountName=store;AccountKey={RANDOM}==;", ["identifier", "random"]),
+    (f"client_id={RANDOM}", []), (f"client_id = {RANDOM}", []), (f"postgres://anna:{RANDOM}@db.example/x", ["endpoint", "random"]),
 ])
 def test_secrets(text, found):
     strong, linked = secrets.find_secrets(text)
