@@ -36,8 +36,8 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return packing.pack_documents(packing.byte_tokens(docs))
+    """Build training sequences that hold every document."""
+    return packing.build_sequences(packing.text_tokens(docs))
 
 
 STAGES = [

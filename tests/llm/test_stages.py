@@ -1,8 +1,10 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hearth.llm.token_shards import END
 from hearth.session import scratch_path
 from tests.llm.conftest import COPIED
 
@@ -33,7 +35,8 @@ def test_stages_take_effect(spark, odd_docs, tables):
     columns, kept = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.materialize(stage(spark, docs, folder), "stage")
-        kept.append(sorted((r["doc_id"] for r in docs.select("doc_id").collect()), key=str))
+        ids = docs.select("doc_id") if "doc_id" in docs.columns else docs.select(F.explode("doc_ids").alias("doc_id"))
+        kept.append(sorted((r["doc_id"] for r in ids.collect()), key=str))
         if name == "secret scans":
             texts = {r["doc_id"]: r["text"] for r in docs.collect()}
         if stage is not corpus_pipeline.STAGES[-1][1]:
@@ -41,6 +44,8 @@ def test_stages_take_effect(spark, odd_docs, tables):
     assert kept == [[20, 5, 6, 7, 7, 8, None], [20, 5, 6, None], [20, 6, None], [20, 6, None], [20, 6, None]]
     assert texts[6] == texts[None] == COPIED
     assert PASSWORD not in texts[20] and texts[20].startswith("Please write") and texts[20].endswith("yellow door.")
+    packed = b"".join(bytes(r["tokens"][: r["n_tokens"]]) for r in docs.collect())
+    assert sorted(packed.split(bytes([END]))[:-1]) == sorted(text.encode() for text in texts.values())
 
 
 def test_no_documents(spark, no_docs, tables):

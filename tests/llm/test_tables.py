@@ -30,6 +30,25 @@ def test_pack_documents(odd_docs, no_docs):
     assert packing.pack_documents(packing.byte_tokens(no_docs)).count() == 0
 
 
+@pytest.mark.parametrize("group_tokens", [1000, 10**9])
+@pytest.mark.parametrize("width", [1, 2])
+def test_sequences_hold_every_text(odd_docs, no_docs, width, group_tokens):
+    docs = packing.text_tokens(odd_docs).withColumn("tokens", F.expr(f"cast(repeat(cast(tokens as string), {width}) as binary)"))
+    rows = packing.build_sequences(docs, (64, 4096), width=width, group_tokens=group_tokens).collect()
+    assert len({r["sequence_id"] for r in rows}) == len(rows)
+    pieces = []
+    for r in rows:
+        assert r["sequence_length"] in (64, 4096) and len(r["tokens"]) == r["sequence_length"] * width
+        assert set(r["tokens"][r["n_tokens"] * width :]) <= {token_shards.PADDING}
+        stops = [*r["sequence_starts"][1:], r["n_tokens"]]
+        pieces += [(i, at, bytes(r["tokens"][a * width : b * width])) for i, at, a, b in zip(r["doc_ids"], r["piece_starts"], r["sequence_starts"], stops)]
+    end = bytes([token_shards.END]) * width
+    expected = [(r["doc_id"], at // width, (bytes(r["tokens"] or b"") + end)[at : at + 4096 * width])
+                for r in docs.collect() for at in range(0, len(r["tokens"] or b"") + width, 4096 * width)]
+    assert sorted(pieces, key=str) == sorted(expected, key=str)
+    assert packing.build_sequences(packing.text_tokens(no_docs)).count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 64, 1000])
 def test_permutation(size):
     slots = token_shards.permute(np.arange(size), size, 5)
