@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import accumulate, count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,8 @@ from hearth.sources.tables import load
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-#: Sampled tokens of a set, and how many of them at least agree in pairs that are compared exactly.
+#: Sampled tokens of a set.
 SAMPLED = 32
-AGREE = 16
 DEPTH = 3
 #: Sets of a leaf or of a block that are compared in one go.
 LEAF_SETS = 1000
@@ -46,9 +46,35 @@ BITMAP_BITS = 1 << 26
 _ORDERS = mix(np.arange(1, SAMPLED + 1, dtype=np.uint64))
 
 
+def _agreeing(similarity: float) -> list[float]:
+    """Probability that 0, 1, ... sampled tokens agree in a pair of this similarity."""
+    return [math.comb(SAMPLED, m) * similarity**m * (1 - similarity) ** (SAMPLED - m) for m in range(SAMPLED + 1)]
+
+
+def least_agreeing(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Sampled tokens that must agree for an exact comparison: a tenth of the pairs that may be missed have fewer."""
+    below = accumulate(_agreeing(similarity))
+    return sum(1 for _ in takewhile(lambda p: p <= (1 - recall) / 10, below))
+
+
 def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = DEPTH) -> int:
-    """Runs after which a pair of this similarity has met in a leaf with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
+    """Runs after which a pair of this similarity is found with probability ``recall``.
+
+    All runs draw on the same sampled tokens, so they depend on how many of these agree. Each run starts
+    with the next token and draws the others at random.
+    """
+    chances, least = _agreeing(similarity), max(1, least_agreeing(similarity, recall))
+    if sum(chances[:least]) >= 1 - recall:
+        raise ValueError(f"{SAMPLED} sampled tokens cannot find pairs of similarity {similarity} with probability {recall}")
+    for runs in count(1):
+        rounds, rest = divmod(runs, SAMPLED)
+        found = 0.0
+        for m in range(least, SAMPLED + 1):
+            apart = 1 - (m / SAMPLED) ** (depth - 1)
+            missed = sum(math.comb(m, k) * math.comb(SAMPLED - m, rest - k) * apart ** (k + m * rounds) for k in range(min(m, rest) + 1))
+            found += chances[m] * (1 - missed / math.comb(SAMPLED, rest))
+        if found >= recall:
+            return runs
 
 
 def shingles(block: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -165,15 +191,19 @@ def _pairs(group: pa.Table, alike: Callable[[int, np.ndarray], np.ndarray]) -> I
                 yield i, near
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets with a likely partner, by their sampled tokens."""
-    for group in _groups(batches):
-        tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), np.uint64).reshape(-1, SAMPLED)
-        keep = np.zeros(len(tokens), bool)
-        for i, near in _pairs(group, lambda i, rest: rest[(tokens[rest] == tokens[i]).sum(1) >= AGREE]):
-            keep[i] = keep[near] = True
-        if keep.any():
-            yield group.select(["rep", "leaf", "low", "high", "own", "leaves"]).filter(pa.array(keep)).combine_chunks().to_batches()[0]
+def _likely(agree: int):
+    """Sets with a likely partner: at least ``agree`` of their sampled tokens are equal."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), np.uint64).reshape(-1, SAMPLED)
+            keep = np.zeros(len(tokens), bool)
+            for i, near in _pairs(group, lambda i, rest: rest[(tokens[rest] == tokens[i]).sum(1) >= agree]):
+                keep[i] = keep[near] = True
+            if keep.any():
+                yield group.select(["rep", "leaf", "low", "high", "own", "leaves"]).filter(pa.array(keep)).combine_chunks().to_batches()[0]
+
+    return run
 
 
 def _linked(similarity: float):
@@ -250,7 +280,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     leaves = materialize(leaves_of(sets, runs_needed(similarity, recall)), "leaves")
     met = leaves.groupBy("rep").agg(F.collect_set("leaf").alias("leaves"), F.collect_list(F.struct("leaf", "size")).alias("at"))
     likely = _in_blocks(met.join(sets.select("rep", "tokens"), "rep").select("rep", "leaves", "tokens", F.inline("at")))
-    likely = materialize(likely.mapInArrow(_likely, "rep long, leaf long, low int, high int, own int, leaves array<long>"), "likely")
+    likely = materialize(likely.mapInArrow(_likely(least_agreeing(similarity, recall)), "rep long, leaf long, low int, high int, own int, leaves array<long>"), "likely")
     chosen = _with_id_in(docs, likely.select(F.col("rep").alias("doc_id")).distinct())
     whole = map_texts(chosen, _whole_sets, "codes binary").groupBy("doc_id").agg(F.first("codes").alias("codes"))
     compared = likely.join(whole, likely["rep"] == whole["doc_id"]).drop("doc_id").repartition("leaf", "low", "high").sortWithinPartitions("leaf", "low", "high", "rep")

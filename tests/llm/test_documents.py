@@ -94,6 +94,20 @@ def test_similar_documents(spark, odd_docs, no_docs, leaf_sets, monkeypatch):
         assert not {7, *range(101, 112)} & set(kept) and {None, 1, 2, 6, 100, 200} <= set(kept)
 
 
+@pytest.mark.parametrize("level", [0.8, 0.6])
+def test_similar_pairs_meet(level):
+    rng = np.random.default_rng(3)
+    n, runs = 20_000, similarity.runs_needed(level)
+    one, other = rng.integers(0, 2**63, (2, n, similarity.SAMPLED), np.uint64)
+    other = np.where(rng.random(one.shape) < level, one, other)
+    paths = []
+    for tokens in (one, other):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([t.tobytes() for t in tokens])], ["rep", "tokens"])
+        paths.append(np.asarray(next(similarity._paths(runs)(iter([batch]))).column(similarity.DEPTH)).reshape(n, runs))
+    found = (paths[0] == paths[1]).any(1) & ((one == other).sum(1) >= similarity.least_agreeing(level))
+    assert 1 - found.mean() < 2 * (1 - similarity.RECALL)
+
+
 @pytest.mark.parametrize("block_words", [3, 10_000])
 def test_benchmark_passages(spark, odd_docs, no_docs, block_words, monkeypatch):
     items = [("b", " ".join(f"Shared{i}," for i in range(20, 35))), ("a", "same LINE same"), ("a", "same line"), (None, "word3 then3"), ("z", "!?"), ("n", None), ("far", "not there at all")]
