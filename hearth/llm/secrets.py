@@ -5,10 +5,13 @@ known prefix, a long hexadecimal string. Others mean nothing alone: an account n
 string, a service address. These weak parts are linked: if an identifier and a secret part, or a secret
 part and an address, stand within ``SCOPE`` characters of each other (with no blank line between), both
 are reported. An access key or an assignment counts as an identifier or a secret for the parts around it.
-One value never counts as both identifier and secret, but an address is completed by a secret part within it.
+One value never counts as both identifier and secret. Within an address only a password before its host and
+random values of query parameters named like a key are secret parts, which the address then completes; paths,
+file names and product names are none. Redaction takes out the secrets and leaves addresses readable.
 
 A null text is read as empty; texts without secrets give zero counts and an empty list. Spans count
-characters, end exclusive. Repeated rows give equal results.
+characters, end exclusive. Repeated rows give equal results, and an empty table gives an empty one. A scan reads
+only ``doc_id`` and ``text``, so other columns may have any name; redaction changes ``text`` and ``n_chars`` alone.
 """
 
 from __future__ import annotations
@@ -36,6 +39,11 @@ REDACTED = "[REDACTED]"
 IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?<!secret_)(?:user(?:name)?|login|account(?:_id|_?name)?|client_?id|access_?key(?:_id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,})""", re.ASCII | re.IGNORECASE)
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}:\d{2,5}\b", re.ASCII)
+#: Where an address carries a secret: the password before its host, or a query parameter named like a key.
+PASSWORD = re.compile(r"://[^\s/?#@:]*:([^\s/?#@]{3,})@")
+KEY_PARAMETER = re.compile(r"[?&#;][A-Za-z0-9_-]*(?:key|token|secret|sig|signature|password|credential|auth|code)=([^\s&#;]+)", re.IGNORECASE)
+#: Stretches that names are made of: a word, an acronym or a number.
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 #: Parts that complete each other.
 COMPLEMENTS = {"identifier": ("random", "assign", "hex"), "random": ("identifier", "access", "endpoint"), "endpoint": ("random", "assign", "hex")}
 
@@ -43,10 +51,17 @@ Span = tuple[int, int, str]
 
 
 def _looks_random(text: str) -> bool:
-    """Letters of both cases and digits, in no run of letters as long as a word's."""
-    if not (any(c.isdigit() for c in text) and any(c.isupper() for c in text) and any(c.islower() for c in text)):
+    """Whether the longest stretch without a separator mixes digits and letters of both cases more often than names do."""
+    piece = max(re.split(r"[-_+/=]", text), key=len)
+    if len(piece) < 12 or not (re.search("[0-9]", piece) and re.search("[A-Z]", piece) and re.search("[a-z]", piece)):
         return False
-    return max(map(len, re.findall(r"[a-z]+", text)), default=0) < 9
+    return len(piece) <= 2.5 * len(NAME_PART.findall(piece))
+
+
+def _secrets_in(address: re.Match) -> list[Span]:
+    found = [m.span(1) for m in PASSWORD.finditer(address[0])]
+    found += [m.span(1) for m in KEY_PARAMETER.finditer(address[0]) if _looks_random(m[1])]
+    return [(address.start() + start, address.start() + end, "random") for start, end in found]
 
 
 def strong_spans(text: str, lowered: str) -> list[Span]:
@@ -65,9 +80,14 @@ def weak_parts(text: str, lowered: str) -> list[Span]:
     found: list[Span] = []
     if any(name in lowered for name in ("user", "login", "account", "client", "access")):
         found += [(m.start(1), m.end(1), "identifier") for m in IDENTIFIER.finditer(text)]
-    found += [(m.start(), m.end(), "random") for m in RANDOM.finditer(text) if _looks_random(m[0])]
-    if "://" in text or ":" in text:
-        found += [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
+    addresses = list(ENDPOINT.finditer(text)) if ":" in text else []
+    opens = [m.start() for m in addresses]
+    for m in RANDOM.finditer(text):
+        at = bisect_left(opens, m.end()) - 1
+        if _looks_random(m[0]) and (at < 0 or addresses[at].end() <= m.start()):
+            found.append((m.start(), m.end(), "random"))
+    for address in addresses:
+        found += [(address.start(), address.end(), "endpoint"), *_secrets_in(address)]
     return found
 
 
@@ -123,12 +143,13 @@ def _written(spans: list[Span]) -> str:
 
 
 def redact(text: str | None) -> str | None:
-    """The text with every secret replaced; a text without one is returned as it is."""
+    """The text with every secret and its identifier replaced; a text without one is returned as it is."""
     strong, linked = find_secrets(text)
-    if not strong and not linked:
+    hidden = sorted(strong + [span for span in linked if span[2] != "endpoint"])
+    if not hidden:
         return text
     out, at = [], 0
-    for start, end, _ in sorted(strong + linked):
+    for start, end, _ in hidden:
         if start >= at:
             out += [text[at:start], REDACTED]
         at = max(at, end)

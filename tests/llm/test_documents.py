@@ -146,6 +146,7 @@ KEY, RANDOM = "AKIA" + "EXAMPLE" * 2, "wJalrXUt9bFEMI7K7MDENG9bPxR4fiCY"
     (f"{RANDOM} at https://db.example/x", ["random", "endpoint"]), ("user = anna at https://db.example/x", []),
     (f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={RANDOM}", ["access", "random"]), (f"AWS_SECRET_ACCESS_KEY={RANDOM}\nREGION=north", []),
     (f"DB_USER=anna\nDB_PASS={RANDOM}", ["identifier", "random"]), (f"AccountName=store;AccountKey={RANDOM}==;", ["identifier", "random"]),
+    ("postgres://anna:hunter2@db.example/x", ["endpoint", "random"]), (f"https://api.example/v1?api-key={RANDOM}&x=1", ["endpoint", "random"]),
     (f"client_id={RANDOM}", []), (f"client_id = {RANDOM}", []), (f"postgres://anna:{RANDOM}@db.example/x", ["endpoint", "random"]),
 ])
 def test_secrets(text, found):
@@ -154,6 +155,52 @@ def test_secrets(text, found):
     assert (secrets.redact(text) == text) == (not found)
 
 
+ORDINARY = [
+    *(f"https://{site}" for site in (
+        "en.wikipedia.org/wiki/World_War_II_in_1944", "github.com/Foo/bar/blob/main/src/App2.tsx", "docs.example/d/1BxiMVs0XRA5nFMdKvBdBZjgmUUqptlbs74OgvE2upms/edit",
+        "shop.example/p/ThinkPad-X1-Carbon-Gen9-20XW", "news.example/2024/05/14/Market-Report-Q2?utm_source=Mail2024&gclid=EAIaIQobChMI8b3X5pCQ", "video.example/watch?v=dQw4w9WgXcQ&list=PL9tY0BWXOZFu8MzzbTHDmPGSv",
+        "example.org/a/b/c.html#Section-2.1", "user.example/login?next=/Account/Overview2", "img.example/static/IMG_20240514_093122_HDR.jpg", "cdn.example/assets/main.4f9D2cB1aQ7xZk3L.js",
+        "example.com:8080/Path/To/File2", "example.org/~Anna/Thesis_Final_v2.pdf")),
+    "http://10.0.0.1:8080/Status/Page2", "s3://Data-Lake-2024/Year2023/Month12/part-0001.parquet", "192.168.0.12:5432",
+    *("/usr/local/lib/Python3/SitePackages", "Users/Anna/Documents/Report_2024_v2_Final", "src/main/java/org/Example/App2Controller", "C/Windows/System32/DriverStore/FileRepository", "./node_modules/React18/dist/ReactDom2",
+      "/var/log/App1/Error_2024-05-14", "tests/Unit2/TestLoginPage_Edge123", "home/Anna/Pictures/Summer2023/DSC01234", "build/Release64/MyApp2024Setup", "Vendor/Package3/Autoload_Real2Static"),
+    *("iPhone15ProMax256GBBlueTitanium", "ThinkPadX1CarbonGen9-20XW", "Sony-WH-1000XM5-Headphones", "Samsung_QE55Q80CATXXH_QLED", "C3PO-R2D2-BB8-K2SO-Droids", "HP-LaserJet-Pro-M404dn-W1A53A", "2024-05-14T09-31-22Z-Backup",
+      "WD-Black-SN850X-2TB-NVMe-M2-2280", "B08N5WRWNW-Echo-Dot-4th-Gen", "NVIDIA-GeForce-RTX4090-24GB-GDDR6X", "LG-OLED55C3PUA-4K-Smart-TV", "IMG_20240514_093122_HDR_Edited", "DSC01234-Pano-HDR-v2",
+      "PlayStation5SlimDigitalEdition", "WorldWarIIHistoryVolume12Chapter3", "Bosch-Serie6-WAN28K43-Washer", "Canon-EF24-105mm-F4L-IS-II", "Boeing737MAX8AircraftManual", "Windows11ProfessionalEdition64Bit", "Nike-Air-Max-90-Essential-Size42",
+      "Lego-Technic-42115-Lamborghini", "OpenAccessJournal2023Volume4Issue2", "Dyson-V15-Detect-Absolute-2023", "FritzBox7590AXRouterHandbuch", "COVID19VaccinationCenterBerlin"),
+]
+
+
+def test_ordinary_names_are_no_secrets():
+    assert len(ORDINARY) >= 50
+    for name in ORDINARY:
+        for text in (name, f"login: anna\nread {name} first", f"user={name}"):
+            assert secrets.find_secrets(text) == ([], []), text
+            assert secrets.redact(text) == text
+
+
+def plain_secrets(text):
+    """Secrets by form, straight from their patterns."""
+    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text, re.ASCII) if len(m[2]) >= 8]
+    spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
+
+
+def test_where_secrets_are(spark):
+    rng = np.random.default_rng(6)
+    pieces = [KEY, "ab12" * 9, "token: 'abcdefgh1'", "API_KEY=x.y-z/1234", "secret = short", "é😀", "words of text", "AKIA12", "\n", "passwd:" + "0f" * 20, "=", RANDOM, "https://x.example/a"]
+    texts = ["".join(rng.choice(pieces, 8)) if i % 2 else " ".join(rng.choice(pieces, 8)) for i in range(300)]
+    rows = secrets.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        base = plain_secrets(texts[row["doc_id"]])
+        assert (row["n_assign"], row["n_access"], row["n_hex"]) == tuple(sum(s.startswith(kind) for s in base) for kind in ("assign", "access", "hex"))
+        assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
+        spans = row["spans"].split(",") if row["spans"] else []
+        assert [s for s in spans if s.split(":")[0] in ("assign", "access", "hex")] == base and len(spans) == len(base) + row["n_linked"]
+
+
 def test_secret_table(odd_docs, no_docs):
     assert secrets.scan_secrets(odd_docs).agg(F.sum("n_assign"), F.sum("n_linked")).first() == (0, 0)
     assert secrets.scan_secrets(no_docs).count() == 0 and secrets.redact_documents(odd_docs).count() == 12
