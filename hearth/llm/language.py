@@ -2,13 +2,13 @@
 
 Each language has a dictionary of its own text. A text is compressed with every dictionary, and the one
 that leaves the fewest bytes names the language. Only letters count: case, digits, punctuation and
-symbols are taken out first, and a word that a stretch of text repeats counts once there. Texts are
-compressed in pieces, so that the dictionary matters as much at the end of a long text as at its start,
-and all pieces count.
+symbols are taken out first. Texts are compressed in pieces, so that the dictionary matters as much at the
+end of a long text as at its start, and all pieces count.
 
-Dictionaries come from a bounded sample of labelled texts (``SAMPLE_TEXTS`` a language, whole texts up to
-``DICTIONARY_BYTES``). A text that is null or has no letter is ``und`` with score 0; on equal sizes the
-language first in the alphabet wins. Without any dictionary every text is ``und``.
+Dictionaries come from a bounded sample: the first ``SAMPLE_CHARS`` characters of ``SAMPLE_TEXTS`` labelled texts a
+language, so that no long text crowds out the others. A text that is null or has no letter is ``und`` with score 0; on equal sizes the language first in the alphabet wins. Without any
+dictionary every text is ``und``. Repeated rows are judged alike, and an empty table gives an empty result. Only
+``doc_id``, ``text`` and, for the sample, ``lang`` are read, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from hearth.llm.batches import held_out, map_texts
 from hearth.sources.tables import load
 
 SAMPLE_TEXTS = 200
+SAMPLE_CHARS = 2000
 DICTIONARY_BYTES = 256 * 1024
-#: Words among which a repeated one counts once.
-STRETCH_WORDS = 300
 PIECE_BYTES = 2048
 LEVEL = 3
 #: Scores below this are too close to call.
@@ -36,8 +35,7 @@ _LETTERS = bytes(b if b >= 128 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else
 
 def letters(text: str | None) -> bytes:
     """Words of lower-case letters joined by one space; empty if there is no letter."""
-    words = (text or "").lower().encode("utf-8", "replace").translate(_LETTERS).split()
-    plain = b" ".join(b" ".join(dict.fromkeys(words[i : i + STRETCH_WORDS])) for i in range(0, len(words), STRETCH_WORDS))
+    plain = b" ".join((text or "").lower().encode("utf-8", "replace").translate(_LETTERS).split())
     if plain and not any(97 <= b < 123 for b in plain[:64]) and not any(c.isalpha() for c in text):
         return b""
     return plain
@@ -60,7 +58,7 @@ def build_dictionaries(samples: dict[str, list[str]], dictionary_bytes: int = DI
 def sample_dictionaries(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
     """Dictionaries from labelled documents; held-out ids are left aside."""
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+    rows = (docs.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
             .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= sample_texts)
             .orderBy("lang", "place").select("lang", "text").collect())
     samples: dict[str, list[str]] = {}

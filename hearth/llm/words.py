@@ -129,6 +129,7 @@ def _split(row: int, data: np.ndarray, begin: np.ndarray, kind: np.ndarray) -> W
     place = np.zeros(len(data), np.int32)
     place[start] = start
     place = np.arange(len(data), dtype=np.int32) - np.maximum.accumulate(place)
-    place &= 1023
-    part *= _PLACE[place]
+    part *= _PLACE[place & 1023]
+    if len(far := np.flatnonzero(place > 1023)):
+        part[far] *= mix((place[far] >> 10).astype(np.uint64)) | np.uint64(1)
     return Words(row, data, begin, first, start, mix(np.add.reduceat(part, start)), spaced)

@@ -37,6 +37,13 @@ def test_words_and_codes(kind, split, block_bytes):
     assert len(set(codes.values())) == len(codes)
 
 
+def test_every_letter_counts():
+    swapped = pa.array(["a" * 1024 + "b" * 1024, "b" * 1024 + "a" * 1024, "a" * 1023 + "b" + "a" * 1024, "a" * 2047 + "b"])
+    for kind in (SPACED, PLAIN):
+        assert len({int(block.code[0]) for block in word_blocks(swapped, kind, 1)}) == 4
+        assert len(set(next(word_blocks(swapped, kind)).code.tolist())) == 4
+
+
 def expected_repeats(rows):
     starts, out = {}, []
     split = [(i, (t or "").encode().split()) for i, t in rows]
@@ -230,6 +237,13 @@ def test_line_counts(odd_docs, no_docs):
     assert line_labels.judge_quality(no_docs, field).count() == 0
 
 
+def test_language_sample_is_bounded(spark):
+    long = "uno dos tres cuatro " * 50_000
+    docs = spark.createDataFrame([(i, long, "es") for i in range(5)], "doc_id long, text string, lang string")
+    assert 0 < len(language.sample_dictionaries(docs)["es"]) <= 5 * (language.SAMPLE_CHARS + 1)
+    assert len(language.letters(long)) == len(long) - 1
+
+
 def _share_right(rows, label, guess):
     return sum(r[label] == r[guess] for r in rows) / len(rows)
 
@@ -243,7 +257,7 @@ def test_held_out_accuracy(spark, data_root, odd_docs, no_docs):
     assert _share_right(scored, "quality", "predicted") > 0.95
     dictionaries = language.sample_dictionaries(docs)
     named = language.identify_language(docs, dictionaries).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
-    assert _share_right(named, "lang", "lang_pred") > 0.97
+    assert _share_right(named, "lang", "lang_pred") > 0.985
     kept = line_labels.judge_quality(docs, line_labels.train_field(docs, labels)).join(labels, "doc_id").filter("not base_failed").collect()
     assert sum(r["kept"] for r in kept if r["quality"] == 1) > 0.99 * sum(r["quality"] for r in kept)
     assert sum(r["kept"] for r in kept if r["quality"] == 0) < 0.2 * sum(1 - r["quality"] for r in kept)
