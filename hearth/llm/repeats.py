@@ -9,9 +9,14 @@ settles the repeats among its own documents and sends every code once, with its
 that a third of all documents share thus costs one entry a task. The codes to remove come back in packs
 for groups of documents, where the words are cut.
 
+The number of ranges and groups follows from the bytes of text (``GROUP_BYTES`` for each), so no task gets more
+when the input grows. Windows are compared by code only: among a trillion different ones some 27,000 pairs
+can be expected to share a code by chance.
+
 Null, empty and blank texts have no words and keep none. Texts of fewer than thirteen words are never
 cut. Rows with the same id are one document for this purpose and do not remove each other's words. A row
-without an id removes nothing and stays whole.
+without an id removes nothing and stays whole. An empty table gives an empty result. Only ``doc_id`` and ``text`` are
+read, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from hearth.sources.tables import load
 WINDOW = 13
 #: Text that a task settles at once, in bytes.
 STEP_BYTES = 12 << 20
+#: Text of a group of documents, in bytes.
+GROUP_BYTES = 16 << 20
 _PACKED = "part int, cut boolean, codes binary, docs binary"
 _HALF = np.uint64(32)
 
@@ -131,11 +138,17 @@ def _compare(parts: int):
     return run
 
 
+def groups_needed(docs: DataFrame) -> int:
+    """Groups of documents that hold ``GROUP_BYTES`` of text on average."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")).cast("long"))).first()[0] or 0
+    return 1 + size // GROUP_BYTES
+
+
 def repeated_windows(docs: DataFrame, parts: int) -> DataFrame:
     """(part, codes, docs): for each group of documents the codes of windows that an earlier document has."""
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
     sent = rows.mapInArrow(_send(parts), _PACKED)
-    return sent.repartition(parts, "part").sortWithinPartitions("cut", "part").mapInArrow(_compare(parts), _PACKED).select("part", "codes", "docs")
+    return sent.repartitionById(parts, "part").sortWithinPartitions("cut", "part").mapInArrow(_compare(parts), _PACKED).select("part", "codes", "docs")
 
 
 def _kept(text: str, remove: np.ndarray) -> tuple[int, int, str]:
@@ -155,7 +168,7 @@ def _kept(text: str, remove: np.ndarray) -> tuple[int, int, str]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``n_words``, ``n_removed``, and ``kept_text``, the kept words joined by spaces."""
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = groups_needed(docs)
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         codes, owner = _unpack(found["codes"].to_pylist(), np.uint64), _unpack(found["docs"].to_pylist(), np.int64)
@@ -169,7 +182,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     key = F.col("doc_id").cast("long")
     texts = docs.select("doc_id", F.col("text").cast("string"), key.alias("key"), F.coalesce(_group_of(key, parts), F.lit(0)).cast("int").alias("part"))
-    return (texts.groupBy("part").cogroup(repeated_windows(docs, parts).groupBy("part"))
+    return (texts.repartition(parts, "part").groupBy("part").cogroup(repeated_windows(docs, parts).repartition(parts, "part").groupBy("part"))
             .applyInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"))
 
 

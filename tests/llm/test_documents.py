@@ -65,6 +65,15 @@ def test_repeated_passages(odd_docs, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_in_many_groups(odd_docs, monkeypatch):
+    few = repeats.groups_needed(odd_docs)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 100_000)
+    monkeypatch.setattr(repeats, "STEP_BYTES", 1000)
+    assert few == 1 and repeats.groups_needed(odd_docs) > 4 and repeats.groups_needed(odd_docs.union(odd_docs)) > 8
+    rows = [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
+    assert sorted(map(tuple, repeats.remove_repeats(odd_docs).collect()), key=str) == sorted(expected_repeats(rows), key=str)
+
+
 def expected_classes(rows):
     sets = {}
     for i, text in rows:
