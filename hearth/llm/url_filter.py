@@ -6,8 +6,12 @@ is equivalent to: pages that redirect to each other, name each other as canonica
 scheme, ``www.``, fragment, tracking parameters or a closing slash. If any of those is blocked the page
 is blocked too, unless one of them is explicitly allowed: an allow rule comes first.
 
+Links are resolved as browsers do it: against the page's own address, with ``.`` and ``..`` worked out, and
+without those in comments.
+
 A null address, or one without ``://``, has an empty host and path, fits no rule, has no aliases and is
-allowed. Repeated rows are judged alike. An empty table gives an empty result.
+allowed. Repeated rows are judged alike. An empty table gives an empty result. Only ``page_id``, ``url`` and ``html``
+are read, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 TRACKING = r"(?i)(?<=[?&])(?:utm_[a-z]+|fbclid|gclid|ref)=[^&]*(?:&|$)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>;]+)"""
+COMMENT = r"(?s)<!--.*?(?:-->|$)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -59,19 +64,32 @@ def address_key(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"/+$", ""), query))
 
 
-def _absolute(target: Column, url: Column) -> Column:
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps worked out."""
+    steps = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    walk = lambda done, step: F.when(step == ".", done).when(step == "..", up(done)).otherwise(F.array_append(done, step))
+    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+
+
+def resolve_link(target: Column, url: Column) -> Column:
     """A link's target as a whole address, read from the page at ``url``."""
-    site = F.regexp_extract(url, r"(?s)\A(.*?://[^/?#]*)", 1)
-    folder = F.regexp_extract(url, r"(?s)\A(.*?://[^/?#]*(?:/(?:[^/?#]*/)*)?)", 1)
-    return (F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
-            .when(target.startswith("/"), F.concat(site, target)).when(folder.endswith("/"), F.concat(folder, target)).otherwise(F.concat_ws("/", site, target)))
+    target = F.trim(F.replace(target, F.lit("&amp;"), F.lit("&")))
+    own, rest = (F.regexp_extract(target, r"(?s)\A([^?#]*)(.*)", group) for group in (1, 2))
+    folder = F.regexp_extract(path_of(url), r"(?s)\A(.*/)", 1)
+    path = F.when(own == "", path_of(url)).when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    whole = (F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.regexp_extract(url, r"\A([^:]*:)", 1), target))
+             .when(target.startswith("#"), url).otherwise(F.concat(F.regexp_extract(url, r"(?s)\A(.*?://[^/?#]*)", 1), path, rest)))
+    site, way, end = (F.regexp_extract(whole, r"(?s)\A([^:/?#]+://[^/?#]*)([^?#]*)(.*)", group) for group in (1, 2, 3))
+    return F.concat(site, _without_dots(way), end)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target): redirects and canonical links that pages declare."""
-    declared = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH)))
+    html = F.regexp_replace("html", COMMENT, "")
+    declared = F.array(*(F.regexp_extract(html, pattern, 1) for pattern in (CANONICAL, REFRESH)))
     return (pages.filter(F.col("url").isNotNull() & F.col("html").isNotNull()).select("url", F.explode(declared).alias("to"))
-            .filter("to != ''").select("url", _absolute(F.col("to"), F.col("url")).alias("target")))
+            .filter("to != ''").select("url", resolve_link(F.col("to"), F.col("url")).alias("target")))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

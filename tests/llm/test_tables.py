@@ -1,5 +1,8 @@
 """Packing, token shards and the URL filter."""
 
+import re
+from urllib.parse import urljoin
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +91,46 @@ def test_url_verdicts(spark):
     got = url_filter.judge_urls(table.select("page_id", "url"), url_filter.page_links(table))
     assert {tuple(r) for r in got.collect()} == {(p[0], *p[3:]) for p in pages}
     assert url_filter.judge_urls(table.limit(0).select("page_id", "url"), url_filter.page_links(table.limit(0))).count() == 0
+
+
+# Made-up addresses and links.
+PAGES = ["http://a.example/x/y/z.html?q=1", "https://b.example", "https://b.example/", "http://a.example/x/"]
+TARGETS = ["/go?to=http://x.com/de/1", "../up", "../../../top", "./same", "a/./b/../c", "//c.example/p", "https://d.example/b?x#y", "?page=2", "plain", "/de/x/..", "http://e.example"]
+
+
+def test_links_resolve_as_in_browsers(spark):
+    pairs = [(page, target) for page in PAGES for target in TARGETS]
+    found = spark.createDataFrame(pairs, "url string, target string").select(url_filter.resolve_link(F.col("target"), F.col("url")))
+    expected = [urljoin(page, target) for page, target in pairs]
+    ends = lambda address: re.sub(r"^([^:]*://[^/?#]*)/?", r"\1/", address)
+    assert [ends(r[0]) for r in found.collect()] == list(map(ends, expected))
+
+
+def test_links_that_are_none(spark):
+    pages = [(1, "http://s.net/1", "<link rel=canonical href='/go?to=http://x.com/de/1'>"), (2, "http://s.net/2", "<!-- <link rel=canonical href='http://x.com/de/1'> -->"),
+             (3, "http://s.net/3", "<link rel=canonical href='mailto:a@x.com/de/1'>"), (4, "http://s.net/4", "<link rel=canonical href='http://x.com/a/../de/1'>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = url_filter.judge_urls(table.select("page_id", "url"), url_filter.page_links(table))
+    assert {r["page_id"]: r["verdict"] for r in got.collect()} == {1: "allow", 2: "allow", 3: "allow", 4: "block"}
+
+
+def plain_verdicts(pages):
+    """Verdicts of pages without links: rules, then the other spellings of each address."""
+    rows, groups = [], {}
+    for page, url in pages:
+        host, path, query = re.match(r"(?s).*?://([^/?#]*)([^?#]*)(\??[^#]*)", url).groups() if "://" in (url or "") else ("", "", "")
+        host = host.lower()
+        fits = [(len(rule), verdict, rule) for verdict, rule in url_filter.RULES if ("." + host).endswith("." + rule.split("/", 1)[0]) and path.startswith("/" + rule.split("/", 1)[1])]
+        best = max(fits, default=(0, None, None))
+        query = re.sub(r"[?&]+$", "", re.sub(r"(?i)(?<=[?&])(?:utm_[a-z]+|fbclid|gclid|ref)=[^&]*(?:&|$)", "", query))
+        key = re.sub(r"^www\.|:(?:80|443)$", "", host) + path.rstrip("/") + query if host else page
+        groups.setdefault(key, set()).add(best[1])
+        rows.append((page, host, path, best[2], best[1], key))
+    return sorted((*row[:4], row[4] or ("block" if groups[row[5]] - {None} == {"block"} else "allow")) for row in rows)
+
+
+def test_all_pages(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    got = url_filter.page_url_verdicts(spark, tables).select("page_id", "host", "path", "rule", "verdict")
+    assert sorted(map(tuple, got.collect())) == plain_verdicts([(r["page_id"], r["url"]) for r in pages.select("page_id", "url").collect()])
