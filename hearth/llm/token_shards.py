@@ -3,22 +3,21 @@
 Documents are joined into one stream of token ids, cut into sequences of equal length, and every sequence
 gets a slot in the training order from a keyed permutation (a Feistel network; results outside the range
 are put through it again until they fall inside). Slots are dealt in ranges to shard files in which each
-sequence takes the same number of bytes. A reader can thus go to any slot by its number, read on from
-there in order, and resume after a stop; another key gives another order.
+sequence takes the same number of bytes: its tokens and a newline. A reader can thus go to any slot by its
+number, read on from there in order, and resume after a stop; another key gives another order. Spark writes and
+reads the files, one in a folder for each shard, so they can lie wherever Spark reaches.
 
 Rows without tokens (null) count as empty documents and take one token, the end mark. The last sequence of
 each input partition is filled up with padding. Repeated rows are written each for itself. An empty table
-gives no shards.
+gives no shards. Only ``doc_id`` and ``tokens`` are read, so other columns may have any name.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,41 +93,12 @@ def cut_sequences(tokens: DataFrame, length: int, width: int, first: dict[int, t
     return tokens.mapInArrow(run, "slot long, doc_ids array<long>, n_tokens long, tokens binary")
 
 
-def _write_shards(folder: str, shard_sequences: int):
-    """Write rows sorted by slot into shard files, and pass on what lies where."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
-        attempt, out, now, offset = uuid.uuid4().hex, None, -1, 0
-
-        def close() -> None:
-            if out is not None:
-                out.close()
-                files.move(f"{root}/shard-{now:06d}.{attempt}", f"{root}/shard-{now:06d}.bin")
-
-        for batch in batches:
-            offsets = []
-            for slot, tokens in zip(batch.column("slot").to_pylist(), batch.column("tokens")):
-                if slot // shard_sequences != now:
-                    close()
-                    now, offset = slot // shard_sequences, 0
-                    out = files.open_output_stream(f"{root}/shard-{now:06d}.{attempt}")
-                data = tokens.as_buffer()
-                out.write(data)
-                offsets.append(offset)
-                offset += data.size
-            yield pa.RecordBatch.from_arrays([batch.column("slot"), batch.column("shard"), pa.array(offsets, pa.int64()), batch.column("n_tokens"), batch.column("doc_ids")], ["slot", "shard", "byte_offset", "n_tokens", "doc_ids"])
-        close()
-
-    return run
-
-
 def write_token_shards(tokens: DataFrame, folder: str, key: int = 0, width: int = 1, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write (doc_id, tokens) to ``folder``, a shared one, and return where every sequence lies.
 
     ``tokens`` holds ids of ``width`` bytes each. Ids whose bytes are all 255 and all 254 mark ends and
-    padding. ``tokens`` must be read from a stored table, as it is read twice in the same partitions; a
-    run in which they differ stops with an error.
+    padding. ``tokens`` must be read from a stored table, as it is read several times in the same partitions;
+    a run in which they differ stops with an error.
     """
     spark = tokens.sparkSession
     setting = "spark.sql.leafNodeDefaultParallelism"
@@ -143,24 +113,23 @@ def write_token_shards(tokens: DataFrame, folder: str, key: int = 0, width: int
             first[row["part"]] = (size, n)
             size += n
         sequences = cut_sequences(tokens, length, width, first, size, key).withColumn("shard", (F.col("slot") / shard_sequences).cast("int"))
-        files, root = pyarrow.fs.FileSystem.from_uri(folder)
-        files.create_dir(root, recursive=True)
-        ordered = sequences.repartition(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("slot")
-        return materialize(ordered.mapInArrow(_write_shards(folder, shard_sequences), "slot long, shard int, byte_offset long, n_tokens long, doc_ids array<long>"), "shard-list")
+        ordered = sequences.select("shard", "slot", F.col("tokens").cast("string")).repartitionById(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("shard", "slot")
+        ordered.select("shard", "tokens").write.partitionBy("shard").option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="\n")
+        offset = (F.col("slot") % shard_sequences * (length * width + 1)).alias("byte_offset")
+        return materialize(sequences.select("slot", "shard", offset, "n_tokens", "doc_ids"), "shard-list")
     finally:
         spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
-def read_sequences(folder: str, slot: int, count: int, width: int = 1, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> Iterator[np.ndarray]:
-    """Up to ``count`` sequences in training order, from ``slot`` on."""
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
-    stride = length * width
+def read_sequences(spark: SparkSession, folder: str, slot: int, count: int, width: int = 1, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> Iterator[np.ndarray]:
+    """Up to ``count`` sequences in training order, from ``slot`` on; one shard's are fetched at a time."""
+    stride = length * width + 1
     for shard in range(slot // shard_sequences, (slot + count - 1) // shard_sequences + 1):
         low = max(slot - shard * shard_sequences, 0)
         high = min(slot + count - shard * shard_sequences, shard_sequences)
-        with files.open_input_file(f"{root}/shard-{shard:06d}.bin") as file:
-            data = file.read_at((high - low) * stride, low * stride)
-        yield from np.frombuffer(data, f"<u{width}").reshape(-1, length)
+        file = spark.read.format("binaryFile").load(f"{folder}/shard={shard}")
+        data = file.select(F.substring("content", low * stride + 1, (high - low) * stride)).first()[0]
+        yield from np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, stride)[:, :-1]).view(f"<u{width}")
 
 
 def document_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

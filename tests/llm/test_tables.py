@@ -66,9 +66,9 @@ def test_token_shards_round_trip(spark, odd_docs, no_docs):
     folder = scratch_path(spark, "shards")
     rows = token_shards.write_token_shards(tokens, folder, key=3, length=100, shard_sequences=64).orderBy("slot").collect()
     n = len(rows)
-    assert [r["slot"] for r in rows] == list(range(n)) and all(r["byte_offset"] == r["slot"] % 64 * 100 for r in rows)
-    sequences = [s.tobytes() for s in token_shards.read_sequences(folder, 0, n, length=100, shard_sequences=64)]
-    assert [s.tobytes() for s in token_shards.read_sequences(folder, 70, 5, length=100, shard_sequences=64)] == sequences[70:75]
+    assert [r["slot"] for r in rows] == list(range(n)) and all(r["byte_offset"] == r["slot"] % 64 * 101 for r in rows)
+    sequences = [s.tobytes() for s in token_shards.read_sequences(spark, folder, 0, n, length=100, shard_sequences=64)]
+    assert [s.tobytes() for s in token_shards.read_sequences(spark, folder, 70, 5, length=100, shard_sequences=64)] == sequences[70:75]
     stream = b"".join(sequences[i] for i in token_shards.permute(np.arange(n), n, 3)).replace(bytes([token_shards.PADDING]), b"")
     assert sorted(stream.split(bytes([token_shards.END]))[:-1]) == sorted(bytes(r["tokens"] or b"") for r in tokens.collect())
     empty = token_shards.write_token_shards(tokens.limit(0), scratch_path(spark, "shards"))
