@@ -14,6 +14,10 @@ from hearth.session import materialize
 from hearth.sources.tables import load
 
 
+#: Benchmark items of fewer words occur by chance in ordinary texts.
+LEAST_ITEM_WORDS = 5
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are mostly boilerplate, too short, or full of repeats."""
     field = line_labels.train_field(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
@@ -27,7 +31,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    return decontaminate.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
+    return decontaminate.drop_contaminated(docs, load(spark, sf_dir, "benchmark"), LEAST_ITEM_WORDS)
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

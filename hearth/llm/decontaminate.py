@@ -7,10 +7,11 @@ filed under its rarest, and only documents' occurrences of such words are looked
 word in the window then bounds where the window can lie, and all its words are compared.
 
 The items are read in blocks of bounded size (``BLOCK_WORDS``), each sent to all tasks and matched
-against all documents, so any number of items works.
+against all documents before the next is read, so any number of items works.
 
 Texts that are null or have no words hold nothing, and such items occur nowhere. Items that repeat count
-once per id; an item without an id marks words but is not listed. Repeated documents give equal rows.
+once per id; an item without an id marks words but is not listed. Repeated documents give equal rows, and an empty
+table an empty result. Columns besides ids and texts are not read, so they may have any name.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.batches import map_texts, rewrite_rows
 from hearth.llm.words import PLAIN, Words, word_blocks
+from hearth.session import materialize
 from hearth.sources.tables import load
 
 WINDOW = 10
@@ -128,12 +131,12 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> dict[int, int]:
 
 
 def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[str | None, np.ndarray]]]:
-    """Ids and words of the items, in blocks that each fit in a task's memory."""
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter(F.col("text").isNotNull())
+    """Ids and words of the different items, in blocks that each fit in a task's memory."""
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter(F.col("text").isNotNull()).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // (6 * block_words)
     for i in range(blocks):
-        part = rows.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i).orderBy("item_id", "text").collect()
+        part = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).orderBy("item_id", "text").collect()
         texts = pa.array([row["text"] for row in part], pa.string())
         words = [block.code[a:b] for block in word_blocks(texts, PLAIN) for a, b in zip(block.first, block.first[1:])]
         items = [(row["item_id"], own) for row, own in zip(part, words) if len(own)]
@@ -176,25 +179,26 @@ def _verdicts(found: dict[str, list]) -> dict[str, list]:
 VERDICT_COLUMNS = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 
 
-def build_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Index]:
-    for items in item_blocks(benchmark):
-        counts = word_counts(docs, Vocabulary(np.concatenate([words for _, words in items])))
-        yield build_index(items, counts)
+def build_indexes(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> Iterator[Index]:
+    """An index for each block of the items that have at least ``least_words``."""
+    for block in item_blocks(benchmark):
+        if items := [(name, words) for name, words in block if len(words) >= least_words]:
+            yield build_index(items, word_counts(docs, Vocabulary(np.concatenate([words for _, words in items]))))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: its words, how many lie in passages of items, and how many items those are."""
-    indexes = list(build_indexes(docs, benchmark))
-    if len(indexes) <= 1:
-        index = indexes[0] if indexes else None
+    indexes = build_indexes(docs, benchmark)
+    index, second = next(indexes, None), next(indexes, None)
+    if second is None:
         return map_texts(docs, lambda texts: _verdicts(_found(texts, index)), VERDICT_COLUMNS)
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc_id"), "text")
-    parts = [map_texts(keyed, lambda texts, index=index: _found(texts, index), "n_words long, stretches array<long>, items array<string>") for index in indexes]
-    rows = parts[0].select("doc_id", "n_words")
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    found = (found.filter(F.size("stretches") > 0).groupBy("doc_id")
+    rows, found = map_texts(keyed, lambda texts: {"n_words": _found(texts, None)["n_words"]}, "n_words long"), None
+    for index in chain([index, second], indexes):
+        part = map_texts(keyed, lambda texts, index=index: _found(texts, index), "stretches array<long>, items array<string>")
+        part = materialize(part.filter(F.size("stretches") > 0), "passages")
+        found = part if found is None else found.unionByName(part)
+    found = (found.groupBy("doc_id")
              .agg(F.flatten(F.collect_set("stretches")).alias("stretches"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,9 +210,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return joined.mapInArrow(judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {VERDICT_COLUMNS}")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of an item, with all their columns."""
-    for index in build_indexes(docs, benchmark):
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
+    """The documents that hold no passage of an item, with all their columns.
+
+    Items of fewer than ``least_words`` are left aside: a single common word says nothing about a document.
+    """
+    for index in build_indexes(docs, benchmark, least_words):
         docs = rewrite_rows(docs, lambda batch, index=index: batch.filter(pa.array([not s for s in _found(batch.column("text"), index)["stretches"]])))
     return docs
 

@@ -5,11 +5,12 @@ its neighbours; the best labelling of a whole text is found with the Viterbi alg
 if enough of its words stand in content lines and it passes two plain rules: at least ten words, and
 at most a fifth of them in repeated five-word windows.
 
-The field is trained on a bounded sample of labelled documents (``SAMPLE_DOCS``): every line of a
-document marked good counts as content and every line of one marked bad as boilerplate.
+The field is trained on a bounded sample of labelled documents (``SAMPLE_DOCS``, of each the first ``SAMPLE_LINES``
+lines): every line of a document marked good counts as content and every line of one marked bad as boilerplate.
 
 Texts that are null, empty or blank have no words: all their counts are 0 and they are rejected.
-Repeated rows are judged alike, one result each. An empty table gives an empty result.
+Repeated rows are judged alike, one result each. An empty table gives an empty result. Judging reads only ``doc_id``
+and ``text``, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from hearth.sources.tables import load
 
 #: Labelled documents that the field learns from, at most (in expectation).
 SAMPLE_DOCS = 4000
+SAMPLE_LINES = 2048
 #: Lines of one training sequence; longer texts give several.
 SEQUENCE_LINES = 64
 #: Share of a text's words that must stand in content lines.
@@ -106,7 +108,7 @@ def _line_rows(texts: pa.Array) -> dict[str, list]:
         if len(block.code):
             lines = lines_of(block)
             cut = np.searchsorted(lines.text, np.arange(len(block) + 1))
-            rows = [lines.features[a:b].astype(np.float32).tobytes() for a, b in zip(cut, cut[1:])]
+            rows = [lines.features[a : min(b, a + SAMPLE_LINES)].astype(np.float32).tobytes() for a, b in zip(cut, cut[1:])]
         out += rows
     return {"lines": out}
 

@@ -13,7 +13,7 @@ task small. Tokens travel with their row, so rows with equal ids or none keep th
 
 A document longer than the longest permitted length is cut into pieces. A text has as many tokens as
 UTF-8 bytes and one that ends it, so null and empty texts take one token. Repeated rows are packed each
-for itself. An empty table gives an empty result.
+for itself. An empty table gives an empty result. Only ids and texts are read, so other columns may have any name.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ the prior does not explain.
 
 The network learns from bounded samples (``SAMPLE_ROWS`` of each kind, chosen by a hash of the id) and
 scores every whole text. A null, empty or blank text is scored like a text without words; equal texts
-get equal scores. Without any positive row every score is the prior, 0.5.
+get equal scores. Without any positive row every score is the prior, 0.5. An empty table gives an empty result. Only
+``doc_id`` and ``text`` are read, so other columns may have any name.
 """
 
 from __future__ import annotations

@@ -183,7 +183,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = TOP) -> DataFrame
     """
     spark, kind = docs.sparkSession, items.schema["item_id"].dataType
     found = [spark.createDataFrame([], "item_id string, rank int, doc_id long, score long")]
-    for block in item_blocks(items.select("item_id", "text").distinct()):
+    for block in item_blocks(items):
         vocabulary = Vocabulary(np.concatenate([words for _, words in block]))
         counted = materialize(count_terms(docs, vocabulary), "term-counts")
         n_docs, n_terms = counted.filter("n > 0").agg(F.count(F.lit(1)), F.sum("n")).first()

@@ -13,7 +13,8 @@ token splits, such as thousands of versions of one text, is compared block by bl
 pair is ever written out: a leaf gives for each set its number of links and one set that it is connected to.
 
 A text of one to four words has its whole word sequence as its only run. Texts without words (null, empty,
-blank) are similar to nothing. Repeated rows are equal sets; rows without an id are left out.
+blank) are similar to nothing. Repeated rows are equal sets; rows without an id are left out. An empty table gives an
+empty result. Only ``doc_id`` and ``text`` are read, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -206,6 +207,21 @@ def _likely(agree: int):
     return run
 
 
+def _packed(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set (sorted, without repeats), one for every member that another set shares."""
+    _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    held = shared[member]
+    column = (np.cumsum(shared) - 1)[member[held]]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[held]
+    packed = np.zeros((len(sets), int(shared.sum()) // 64 + 1), np.uint64)
+    if len(column):
+        word = row * packed.shape[1] + column // 64
+        first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        packed.ravel()[word[first]] = np.bitwise_or.reduceat(np.uint64(1) << (column % 64).astype(np.uint64), first)
+    return packed
+
+
 def _linked(similarity: float):
     """Number of links of each set, and the first set of its leaf that it is connected to."""
 
@@ -214,11 +230,7 @@ def _linked(similarity: float):
             sets = [np.frombuffer(x, np.uint64) for x in group["codes"].to_pylist()]
             rep = group["rep"].to_numpy()
             size = np.array([len(s) for s in sets])
-            every, member = np.unique(np.concatenate(sets), return_inverse=True)
-            bits = np.zeros((len(sets), (len(every) + 63) // 64 * 64), bool)
-            bits[np.repeat(np.arange(len(sets)), size), member] = True
-            packed = np.packbits(bits, axis=1).view(np.uint64)
-            del bits
+            packed = _packed(sets)
 
             def alike(i: int, rest: np.ndarray) -> np.ndarray:
                 rest = rest[np.minimum(size[rest], size[i]) >= similarity * np.maximum(size[rest], size[i])]

@@ -147,6 +147,7 @@ def test_benchmark_passages(spark, odd_docs, no_docs, block_words, monkeypatch):
     assert Counter(tuple(r) for r in decontaminate.find_contamination(odd_docs, benchmark).collect()) == Counter(expected)
     assert decontaminate.find_contamination(no_docs, benchmark).count() == 0
     assert not any(r["contaminated"] for r in decontaminate.find_contamination(odd_docs, benchmark.limit(0)).collect())
+    assert 5 in {r["doc_id"] for r in decontaminate.drop_contaminated(odd_docs, benchmark, 3).collect()}
     clean = decontaminate.drop_contaminated(odd_docs, benchmark)
     assert clean.columns == odd_docs.columns and clean.count() == sum(not e[-1] for e in expected)
 

@@ -1,6 +1,7 @@
 """Packing, token shards and the URL filter."""
 
 import re
+import tracemalloc
 from urllib.parse import urljoin
 
 import numpy as np
