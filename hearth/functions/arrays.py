@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from hearth.functions.text import clean_text
 
@@ -16,11 +16,12 @@ def _c(col: Column | str) -> Column:
 def json_whole(col: Column | str, kind: DataType) -> Column:
     """JSON text as a value of ``kind``; NULL if anything but that one value is in the text.
 
-    Spark's JSON functions ignore what follows the first value. Between brackets it has to parse too,
-    and a second value makes the list too long.
+    Spark's JSON functions ignore what follows the first value. So the text is read as one field of an
+    object that goes on after it: if the next field is found, nothing came between.
     """
-    listed = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), ArrayType(kind))
-    return F.when(F.size(listed) == 1, F.get(listed, 0))
+    framed = F.concat(F.lit('{"value":'), _c(col), F.lit(',"end":1}'))
+    read = F.from_json(framed, StructType([StructField("value", kind), StructField("end", IntegerType())]))
+    return F.when(read["end"] == 1, read["value"])
 
 
 def decode_string_array(col: Column | str) -> Column:

@@ -6,11 +6,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from hearth.functions.arrays import json_whole
 
 
+#: A string value that starts like an object.
+QUOTED_OBJECT = r'"\s*\{'
+
+
+def _objects(text: Column, field: str, elements: Column, kind: DataType) -> Column:
+    """List elements, given as text, parsed as objects.
+
+    A string that holds an object's text looks like that object here, so the elements' JSON types are read
+    too where the whole text has such a string.
+    """
+    typed = json_whole(F.when(text.rlike(QUOTED_OBJECT), text), StructType([StructField(field, ArrayType(VariantType()))]))[field]
+    is_object = lambda value: value.isNull() | F.startswith(F.schema_of_variant(value), F.lit("OBJECT"))
+    parsed = lambda element, value: F.from_json(F.when(element.isNull() | is_object(value), element).otherwise("{}"), kind)
+    return F.zip_with(elements, F.ifnull(typed, F.array().cast(ArrayType(VariantType()))), parsed)
+
+
 def parse_envelope(df: DataFrame, col: str, schema: StructType, into: str = "doc",
                    malformed_col: str | None = None) -> DataFrame:
     """Parse JSON text in ``col`` against a fixed schema into struct column ``into``.
@@ -28,7 +44,7 @@ def parse_envelope(df: DataFrame, col: str, schema: StructType, into: str = "doc
 
     def field(f: StructField, each: bool) -> Column:
         value = F.col(into)[f.name]
-        return (F.transform(value, lambda text: F.from_json(text, f.dataType.elementType)) if each else value).alias(f.name)
+        return (_objects(F.col(col), f.name, value, f.dataType.elementType) if each else value).alias(f.name)
 
     return out.withColumn(into, F.struct(*[field(f, each) for f, each in zip(schema, by_element)]))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType, VariantType
 
 from hearth.functions.arrays import json_whole
 from hearth.plans import bronze, fields
@@ -83,9 +83,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     ``expected_type`` is NULL for a key that the schema lacks. Where a listing repeats a key, its last value counts.
     """
-    page = json_whole(c("content"), StructType([StructField("resultList", ArrayType(StringType()))]))
+    page = json_whole(c("content"), StructType([StructField("resultList", ArrayType(VariantType()))]))
     listings = files.select("file_path", "landed_at", F.explode(page["resultList"]).alias("listing"))
-    listings = listings.filter(F.startswith("listing", F.lit("{"))).withColumn("listing", F.try_parse_json("listing"))
+    listings = listings.filter(F.startswith(F.schema_of_variant("listing"), F.lit("OBJECT")))
     values = listings.lateralJoin(files.sparkSession.tvf.variant_explode(c("listing").outer()))
     per_file = values.groupBy("file_path", "landed_at", c("key").alias("raw_key"), json_type(c("value")).alias("json_type")).agg(
         F.count(F.lit(1)).alias("n"))

@@ -159,3 +159,19 @@ def test_mean_keeps_very_large_values(spark):
     df = spark.createDataFrame([(1, 1e21), (1, 1000.0), (2, 0.125), (2, 0.135), (3, None)], "g int, v double")
     got = {r["g"]: r["m"] for r in df.groupBy("g").agg(measures.mean("v").alias("m")).collect()}
     assert got == {1: (1e21 + 1000) / 2, 2: 0.13, 3: None}
+
+
+def test_only_whole_json_counts(spark):
+    from hearth.operators.nested import parse_envelope
+    from hearth.plans import bronze, crawls, fields
+    # Made-up pages: text after a stray bracket, and a string that holds a listing.
+    pages = spark.createDataFrame([('{"resultList":[{"id":"1"}]}] junk',), ('{"resultList":[{"id":"2"}]} junk',),
+                                   ('{"resultList":["{\\"id\\":\\"3\\"}",{"id":"4"},null,7]}',), ('{"resultList":[{"id":"5"}]}',)], "t string")
+    ids = parse_envelope(pages, "t", fields.page_schema()).selectExpr("doc.resultList.id").collect()
+    assert [r[0] for r in ids] == [None, None, [None, "4", None, None], ["5"]]
+    counted = bronze.page_counts(pages.selectExpr("t as raw_json", "t as source_file_path")).collect()
+    assert [(r["listing_rows"], r["null_listing_rows"]) for r in counted] == [(1, 1), (1, 1), (4, 1), (1, 0)]
+    files = pages.selectExpr("t as content", "t as file_path", "timestamp'2026-05-01' as landed_at")
+    assert [(r["raw_key"], r["listing_count"]) for r in crawls.schema_drift(files).collect()] == [("id", 2)]
+    lists = spark.createDataFrame([('["Lift","Gym"]] junk',), ('["Lift","Gym"]',)], "t string").select(arrays.decode_string_array("t")).collect()
+    assert [r[0] for r in lists] == [['["Lift","Gym"]] junk'], ["Lift", "Gym"]]
