@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearth.sources.files import STREAM_MAX_FILE_AGE
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -54,7 +56,7 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
 def read_layer_stream(spark: SparkSession, path: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows appended to a layer table since the stream's last committed batch."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", STREAM_MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
