@@ -25,10 +25,10 @@ def _version(*values: str) -> Column:
 
 # ---- validity periods --------------------------------------------------------------------------------
 
-def opening_versions(valid: DataFrame) -> DataFrame:
-    """The versions that became current when they were ingested: (listing_id, day, valid_from, record_id, price)."""
+def opening_versions(valid: DataFrame, *values: str) -> DataFrame:
+    """The versions that became current when they were ingested: (listing_id, day, valid_from, record_id, *values)."""
     arrivals = materialize(
-        valid.groupBy("listing_id", "ingestion_time").agg(F.max(_version("price")).alias("version"))
+        valid.groupBy("listing_id", "ingestion_time").agg(F.max(_version(*values)).alias("version"))
         .withColumn("day", F.to_date("ingestion_time")), "arrivals")
     earlier_days = Window.partitionBy("listing_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier_that_day = Window.partitionBy("listing_id", "day").orderBy("ingestion_time").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +38,7 @@ def opening_versions(valid: DataFrame) -> DataFrame:
               .withColumn("from_that_day", F.max("version").over(earlier_that_day)))
     beaten = [c(best).isNull() | (c("version") > c(best)) for best in ("from_earlier_days", "from_that_day")]
     return ranked.filter(beaten[0] & beaten[1]).select(
-        "listing_id", "day", c("ingestion_time").alias("valid_from"), "version.record_id", "version.price")
+        "listing_id", "day", c("ingestion_time").alias("valid_from"), "version.record_id", *[f"version.{name}" for name in values])
 
 
 def validity_periods(valid: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def validity_periods(valid: DataFrame) -> DataFrame:
     ``valid_to`` is the start of the next period (NULL while open), ``price_change`` the step from the
     period before (NULL for the first).
     """
-    openings = materialize(opening_versions(valid), "openings")
+    openings = materialize(opening_versions(valid, "price"), "openings")
     by_day = Window.partitionBy("listing_id").orderBy("day")
     days = (openings.groupBy("listing_id", "day")
             .agg(F.count(F.lit(1)).alias("n"), F.min("valid_from").alias("first_from"), F.max_by("price", "valid_from").alias("last_price"))
