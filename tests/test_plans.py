@@ -52,3 +52,10 @@ def test_redelivery_dedup_shuffles_only_output_columns(spark, small_tables):
     assert partial
     assert all("detail_desc" not in line and "property_title" not in line and "price" not in line
                for line in partial)
+
+
+def test_only_redelivered_records_are_deduplicated_whole(spark, small_tables):
+    text = silver.clean_listing_fields(spark, small_tables)._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" in text and "LeftSemi" in text
+    # Java compiles no method of more than 8,000 bytes of code.
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
