@@ -76,10 +76,12 @@ def nearest_items(items: DataFrame, k: int, within: Sequence[str], item: str = "
     for a in _AXES:
         around = F.sequence(_cell(c(a) - c("reach"), c("level")), _cell(c(a) + c("reach"), c("level")))
         search = search.withColumn(f"cell_{a}", F.explode(around))
-    search = search.select(*cell, c(lat).alias("from_lat"), c(lon).alias("from_lon"))
+    search = search.select(*cell, c(lat).alias("from_lat"), c(lon).alias("from_lon"), "reach", *[c(a).alias(f"from_{a}") for a in _AXES])
 
-    found = join_on_keys(search, in_cells.select(*cell, lat, lon, item, *carry), cell, "inner")
-    found = found.select(*within, "from_lat", "from_lon", F.struct(
+    # The cubes hold much more than the reach does. What lies outside it is left out here, before anything is sorted.
+    found = join_on_keys(search, in_cells.select(*cell, lat, lon, item, *_AXES, *carry), cell, "inner")
+    apart = sum(((c(a) - c(f"from_{a}")) * (c(a) - c(f"from_{a}")) for a in _AXES), F.lit(0.0))
+    found = found.filter(apart <= c("reach") * c("reach")).select(*within, "from_lat", "from_lon", F.struct(
         distance_m(c("from_lat"), c("from_lon"), c(lat), c(lon)).alias("distance_m"), item, *carry).alias("neighbour"))
     start = [*within, "from_lat", "from_lon"]
     best = Window.partitionBy(*start).orderBy("neighbour.distance_m", f"neighbour.{item}")

@@ -41,6 +41,12 @@ def test_matches_all_pairs(spark):
     assert found(df.filter("false"), 5) == []
 
 
+def test_far_items_are_left_out_before_sorting(spark):
+    df = spark.createDataFrame([("a", i, 10.0 + i / 100, 20.0) for i in range(30)], "kind string, id long, lat double, lon double")
+    plan = nearest_items(df, 2, within=["kind"])._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.split("\n") if "Join" in line and "(reach" in line]
+
+
 def test_listings_of_the_same_kind(spark, small_tables):
     rows = comparables.comparable_listings(spark, small_tables).collect()
     assert rows and all(r["listing_id"] != r["comp_listing_id"] and 1 <= r["comp_rank"] <= 5 for r in rows)
