@@ -2,8 +2,8 @@
 
 State lives under one root, keyed by micro-batch id:
 
-* ``versions/batch_id=<n>/bucket=<b>/``   - the distinct (listing_id, record_id) pairs of valid
-  records seen in batch ``n``; the number of distinct record ids per listing is its
+* ``versions/batch_id=<n>/bucket=<b>/``   - the distinct valid records seen in batch ``n``, in the
+  columns that decide which version is current; the number of distinct record ids per listing is its
   ``valid_versions``.
 * ``current/batch_id=<n>/bucket=<b>/``    - the rows of hash bucket ``b`` of the current table as
   rewritten by batch ``n``.
@@ -87,14 +87,15 @@ def seen_versions(spark: SparkSession, root: str, up_to: int, only: set[int]) ->
 def merge_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
     """Merge one micro-batch of flat listing records into the current table under ``root``."""
     spark = batch.sparkSession
-    valid = silver.judge(silver.clean_listings(batch)).filter(F.col("is_valid"))
-    candidates = valid.select(*STATE_COLUMNS)
     arrived = f"{root}/versions/batch_id={batch_id}"
-    (candidates.select("listing_id", "record_id", bucket_of(F.col("listing_id"), buckets).alias("bucket")).distinct()
+    valid = silver.judge(silver.clean_listings(batch)).filter(F.col("is_valid"))
+    (valid.select(*STATE_COLUMNS, bucket_of(F.col("listing_id"), buckets).alias("bucket")).distinct().repartition("bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(arrived))
     touched_buckets = set(_ids(spark, arrived, "bucket="))
     if not touched_buckets:
         return
+    # The stored versions are read from here on, so that the batch is cleaned only once.
+    candidates = spark.read.schema(STATE_SCHEMA).parquet(arrived).select(*STATE_COLUMNS)
     pairs = seen_versions(spark, root, batch_id, touched_buckets)
     touched = pairs.filter(F.col("batch_id") == batch_id).select("listing_id").distinct()
     previous = read_current(spark, root, before=batch_id, only=touched_buckets)
@@ -105,7 +106,7 @@ def merge_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKE
     updated = winners.join(counts, "listing_id", "inner")
     kept = previous.join(touched, "listing_id", "left_anti")
     merged = kept.unionByName(updated.select(*kept.columns))
-    (merged.withColumn("bucket", bucket_of(F.col("listing_id"), buckets))
+    (merged.withColumn("bucket", bucket_of(F.col("listing_id"), buckets)).repartition("bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/current/batch_id={batch_id}"))
 
 

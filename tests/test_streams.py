@@ -118,6 +118,18 @@ def test_merge_equals_batch_and_replay_is_harmless(spark, small_tables):
     assert sorted(merge.current_table(spark, state).collect()) == first
 
 
+def test_merge_reads_and_cleans_a_batch_once(spark, small_tables):
+    records, read = silver.records(spark, small_tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    merge.merge_batch(records.mapInArrow(counted, records.schema), 0, scratch_path(spark, "test-merge-once"))
+    assert read.value == records.count()
+
+
 def test_glob_keeps_only_json_names(spark):
     from hearth.sources.files import glob_to_regex, name_matches
     root = scratch_path(spark, "test-glob")
