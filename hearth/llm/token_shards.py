@@ -49,55 +49,92 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def list_sequences(documents: DataFrame, stride: int, width: int) -> DataFrame:
+    """(part, index, n_tokens, doc_ids) of every sequence, from the ids and ``size`` in bytes of the documents alone.
+
+    ``part`` is the input partition and ``index`` counts its sequences from 0.
+    """
+
+    def rows(part: int, index: int, stops: np.ndarray, ids: pa.Array, n: int, n_last: int) -> pa.RecordBatch:
+        low = np.searchsorted(stops, np.arange(n) * stride, "right")
+        high = np.minimum(np.searchsorted(stops, np.arange(1, n + 1) * stride, "left"), len(stops) - 1)
+        ends = np.concatenate([[0], np.cumsum(high - low + 1)])
+        docs = ids.take(pa.array(np.arange(ends[-1]) + np.repeat(low - ends[:-1], np.diff(ends))))
+        counts = np.full(n, stride // width)
+        counts[-1] = n_last
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(n, part, np.int32)), pa.array(np.arange(index, index + n)), pa.array(counts), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), docs)],
+            ["part", "index", "n_tokens", "doc_ids"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, index, rest = TaskContext.get().partitionId(), 0, 0
+        stops, ids = np.zeros(0, np.int64), pa.array([], pa.int64())
+        for batch in batches:
+            stops = np.concatenate([stops, rest + np.cumsum(batch.column(1).to_numpy(), dtype=np.int64)])
+            ids = pa.concat_arrays([ids, batch.column(0)])
+            n, rest = divmod(int(stops[-1]) if len(stops) else 0, stride)
+            if n:
+                yield rows(part, index, stops, ids, n, stride // width)
+                index += n
+                left = int(np.searchsorted(stops, n * stride, "right"))
+                stops, ids = stops[left:] - n * stride, ids[left:]
+        if rest:
+            yield rows(part, index, stops, ids, 1, rest // width)
+
+    return documents.mapInArrow(run, "part int, index long, n_tokens long, doc_ids array<long>")
+
+
+def with_slots(listed: DataFrame, first: dict[int, tuple[int, int]], size: int, key: int) -> DataFrame:
+    """(slot, n_tokens, doc_ids) of listed sequences; ``first`` is as for ``cut_sequences``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begun = np.array([first[part][0] for part in batch.column(0).to_pylist()], np.int64)
+            slots = permute(begun + batch.column(1).to_numpy(), size, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column(2), batch.column(3)], ["slot", "n_tokens", "doc_ids"])
+
+    return listed.mapInArrow(run, "slot long, n_tokens long, doc_ids array<long>")
+
+
 def cut_sequences(tokens: DataFrame, length: int, width: int, first: dict[int, tuple[int, int]], size: int, key: int) -> DataFrame:
-    """(slot, doc_ids, n_tokens, tokens) of every sequence.
+    """(slot, tokens) of every sequence.
 
     ``first`` has for each partition the index of its first sequence and its number of sequences.
     """
     end, padding = (bytes([value]) * width for value in (END, PADDING))
     stride = length * width
 
-    def rows(data: bytes, stops: np.ndarray, ids: np.ndarray, index: int, n_last: int) -> pa.RecordBatch:
+    def rows(data: bytes, index: int) -> pa.RecordBatch:
         n = len(data) // stride
-        low = np.searchsorted(stops, np.arange(n) * stride, "right")
-        high = np.minimum(np.searchsorted(stops, np.arange(1, n + 1) * stride, "left"), len(stops) - 1)
-        counts = np.full(n, length)
-        counts[-1] = n_last
-        docs = [ids[a : b + 1].tolist() for a, b in zip(low, high)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(permute(np.arange(index, index + n), size, key)), pa.array(docs, pa.list_(pa.int64())), pa.array(counts), pa.array([data[i * stride : (i + 1) * stride] for i in range(n)], pa.binary())],
-            ["slot", "doc_ids", "n_tokens", "tokens"])
+            [pa.array(permute(np.arange(index, index + n), size, key)), pa.array([data[i * stride : (i + 1) * stride] for i in range(n)], pa.binary())],
+            ["slot", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        index, expected = first.get(part, (0, 0))
-        begun = index
-        rest, rest_stops, rest_ids = b"", np.zeros(0, np.int64), np.zeros(0, object)
+        index, expected = first.get(TaskContext.get().partitionId(), (0, 0))
+        begun, rest = index, b""
         for batch in batches:
-            texts = [value.as_py() or b"" for value in batch.column(1)]
-            stops = np.concatenate([rest_stops, len(rest) + np.cumsum([len(t) + width for t in texts], dtype=np.int64)])
-            ids = np.concatenate([rest_ids, np.array(batch.column(0).to_pylist(), object)])
-            data = rest + b"".join(piece for text in texts for piece in (text, end))
+            data = b"".join([rest, *batch.column(0).to_pylist()])
             full = len(data) // stride * stride
             if full:
-                yield rows(data[:full], stops, ids, index, length)
+                yield rows(data[:full], index)
                 index += full // stride
-            left = int(np.searchsorted(stops, full, "right"))
-            rest, rest_stops, rest_ids = data[full:], stops[left:] - full, ids[left:]
+            rest = data[full:]
         if rest:
-            yield rows(rest + padding * (length - len(rest) // width), rest_stops, rest_ids, index, len(rest) // width)
+            yield rows(rest + padding * (length - len(rest) // width), index)
             index += 1
         if index - begun != expected:
             raise RuntimeError("the input was partitioned differently on its second reading; write it as a table first")
 
-    return tokens.mapInArrow(run, "slot long, doc_ids array<long>, n_tokens long, tokens binary")
+    ended = F.concat(F.ifnull("tokens", F.lit(b"")), F.lit(end))
+    return tokens.select(ended).mapInArrow(run, "slot long, tokens binary")
 
 
 def write_token_shards(tokens: DataFrame, folder: str, key: int = 0, width: int = 1, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write (doc_id, tokens) to ``folder``, a shared one, and return where every sequence lies.
 
     ``tokens`` holds ids of ``width`` bytes each. Ids whose bytes are all 255 and all 254 mark ends and
-    padding. ``tokens`` must be read from a stored table, as it is read several times in the same partitions;
+    padding. ``tokens`` must be read from a stored table, as it is read twice in the same partitions, for its lengths and for its ids;
     a run in which they differ stops with an error.
     """
     spark = tokens.sparkSession
@@ -106,17 +143,18 @@ def write_token_shards(tokens: DataFrame, folder: str, key: int = 0, width: int
     spark.conf.set(setting, before or spark.sparkContext.defaultParallelism)  # losing an executor must not change the partitions
     try:
         tokens = tokens.select(F.col("doc_id").cast("long"), "tokens")
-        totals = tokens.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(F.coalesce(F.octet_length("tokens"), F.lit(0)) + width).alias("size")).orderBy("part").collect()
+        lengths = tokens.select("doc_id", (F.ifnull(F.octet_length("tokens"), F.lit(0)) + width).cast("long").alias("size"))
+        listed = materialize(list_sequences(lengths, length * width, width), "sequences")
         first, size = {}, 0
-        for row in totals:
-            n = -(-row["size"] // (length * width))
-            first[row["part"]] = (size, n)
-            size += n
-        sequences = cut_sequences(tokens, length, width, first, size, key).withColumn("shard", (F.col("slot") / shard_sequences).cast("int"))
-        ordered = sequences.select("shard", "slot", F.col("tokens").cast("string")).repartitionById(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("shard", "slot")
+        for row in listed.groupBy("part").count().orderBy("part").collect():
+            first[row["part"]] = (size, row["count"])
+            size += row["count"]
+        shard = (F.col("slot") / shard_sequences).cast("int").alias("shard")
+        sequences = cut_sequences(tokens, length, width, first, size, key).select(shard, "slot", F.col("tokens").cast("string"))
+        ordered = sequences.repartitionById(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("shard", "slot")
         ordered.select("shard", "tokens").write.partitionBy("shard").option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="\n")
         offset = (F.col("slot") % shard_sequences * (length * width + 1)).alias("byte_offset")
-        return materialize(sequences.select("slot", "shard", offset, "n_tokens", "doc_ids"), "shard-list")
+        return with_slots(listed, first, size, key).select("slot", shard, offset, "n_tokens", "doc_ids")
     finally:
         spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 

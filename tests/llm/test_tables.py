@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.llm import packing, token_shards, url_filter
-from hearth.session import scratch_path
+from hearth.session import materialize, scratch_path
 
 
 def test_packing_fits_and_is_cheap():
@@ -75,6 +75,25 @@ def test_token_shards_round_trip(spark, odd_docs, no_docs):
     empty = token_shards.write_token_shards(tokens.limit(0), scratch_path(spark, "shards"))
     assert empty.count() == 0
 
+def test_token_shards_read_texts_twice(spark, odd_docs):
+    """Once for the lengths and once to cut them; which documents a sequence holds follows from the lengths."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(text):
+        read.add(1)
+        return bytearray((text or "").encode())
+
+    stored = materialize(odd_docs.select("doc_id", "text").coalesce(1), "documents")
+    rows = token_shards.write_token_shards(stored.select("doc_id", counted("text").alias("tokens")), scratch_path(spark, "shards"), length=100).collect()
+    docs = stored.collect()
+    assert read.value <= 2 * len(docs)
+    stream = [i for i, doc in enumerate(docs) for _ in range(len((doc["text"] or "").encode()) + 1)]
+    held = [stream[at : at + 100] for at in range(0, len(stream), 100)]
+    slots = token_shards.permute(np.arange(len(held)), len(held), 0).tolist()
+    expected = {slot: (len(part), [docs[i]["doc_id"] for i in sorted(set(part))]) for slot, part in zip(slots, held)}
+    assert {row["slot"]: (row["n_tokens"], row["doc_ids"]) for row in rows} == expected
+
 
 def test_url_verdicts(spark):
     # Made-up pages; 5 redirects to 6, which names the blocked 7 as canonical; 8 is linked to an allowed page too.
