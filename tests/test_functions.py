@@ -1,6 +1,7 @@
 """Column functions on small hand-built rows, including odd values."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -175,3 +176,17 @@ def test_only_whole_json_counts(spark):
     assert [(r["raw_key"], r["listing_count"]) for r in crawls.schema_drift(files).collect()] == [("id", 2)]
     lists = spark.createDataFrame([('["Lift","Gym"]] junk',), ('["Lift","Gym"]',)], "t string").select(arrays.decode_string_array("t")).collect()
     assert [r[0] for r in lists] == [['["Lift","Gym"]] junk'], ["Lift", "Gym"]]
+
+
+def test_patterns_run_only_on_text_they_change(spark):
+    """Each kind of whitespace is still found, alone and in runs, and other text never gets to a pattern."""
+    values = [f"a{space}b{space},c<br{space}/>d" for space in (" ", "  ", "\t", "\n", "\x0b", "\f", "\r", " \r\n", " ", "")]
+    df = spark.createDataFrame([(v,) for v in values], "v string").select("v", *[f("v").alias(f.__name__) for f in (text.clean_text, text.clean_url, text.clean_address, text.clean_description)])
+    space = r"[ \t\n\x0b\f\r]"
+    for row in df.collect():
+        assert row["clean_text"] == re.sub(space + "+", " ", row["v"])
+        assert row["clean_url"] == re.sub(space, "", row["v"])
+        assert row["clean_address"] == re.sub(space + "+,", ",", row["v"])
+        assert row["clean_description"] == re.sub(space + "+", " ", re.sub(f"<br{space}*/?>", " ", row["v"]))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(") and not re.search(r"(?<!THEN )(?<!THEN trim\()regexp_replace\(", plan)
