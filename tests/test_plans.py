@@ -1,9 +1,12 @@
 """Physical plans: no Python on the data path, top-1 limited before its shuffle, narrow scans,
 and no reshuffle of the wide master rows."""
 
+import os
+
 import pytest
 
 from hearth.plans import gold, marts, reports, silver
+from hearth.session import prepare_session
 
 
 def plan(df) -> str:
@@ -59,3 +62,19 @@ def test_only_redelivered_records_are_deduplicated_whole(spark, small_tables):
     assert "LeftAnti" in text and "LeftSemi" in text
     # Java compiles no method of more than 8,000 bytes of code.
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_many_files_are_listed_by_few_tasks(spark, workdir):
+    prepare_session(spark)
+    files = [os.path.join(workdir, f"{n}.json") for n in range(60)]
+    for path in files:
+        with open(path, "w") as file:
+            file.write("{}")
+    spark.sparkContext.setJobGroup(workdir, "listing")
+    try:
+        assert spark.read.format("binaryFile").load(files).count() == 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup(workdir) for stage in tracker.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
