@@ -135,7 +135,7 @@ def refresh_gold_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the record feed into a silver table, then rebuild the master and all marts from it."""
     prepare_session(spark)
     layout = Layout(scratch_path(spark, "gold-refresh"))
-    valid, _ = silver.route(silver.judge(silver.cleaned_records(spark, tables_dir)))
-    append_layer(valid, layout.table(SILVER, VALIDATED))
+    judged = quality.count_judged(silver.judge(silver.cleaned_records(spark, tables_dir)))
+    append_layer(silver.route(judged)[0], layout.table(SILVER, VALIDATED))
     refresh_gold(spark, layout)
     return table_counts(spark, layout, ((GOLD, MASTER), *((GOLD, n) for n in marts.MARTS)))

@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from hearth.plans import gold, marts, reports, silver
+from hearth.operators import quality
+from hearth.plans import gold, marts, reports, runner, silver
 from hearth.session import prepare_session
 
 
@@ -36,6 +37,25 @@ def test_rows_are_cleaned_once(spark, small_tables, job):
     assert sum("regexp_replace(CASE WHEN lower(trim(listing_id" in line for line in lines) == 1
 
 
+def test_rules_are_tested_in_compiled_code(spark):
+    rows = spark.createDataFrame([(1, "x"), (None, "x"), (-1, None)], "n long, s string")
+    rules = [quality.required("positive", rows.n > 0), quality.optional("odd", rows.n % 2 == 1), quality.required("named", rows.s == "x")]
+    judged = quality.evaluate_rules(rows, rules)
+    assert [tuple(r)[2:] for r in judged.collect()] == [([], 0, True), (["positive"], 1, False), (["positive", "odd", "named"], 3, False)]
+    assert "lambda" not in judged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_refresh_filters_on_the_outcome_of_the_rules(spark, small_tables, monkeypatch):
+    stored = []
+    monkeypatch.setattr(runner, "append_layer", lambda rows, path: stored.append(rows))
+    monkeypatch.setattr(runner, "refresh_gold", lambda *args: None)
+    monkeypatch.setattr(runner, "table_counts", lambda *args: None)
+    runner.refresh_gold_snapshot(spark, small_tables)
+    lines = stored[0]._jdf.queryExecution().sparkPlan().toString().split("\n")
+    assert not [line for line in lines if "Filter" in line.split("(")[0] and "regexp_replace" in line]
+    assert [line for line in lines if "Filter is_valid" in line]
+
+
 def test_scan_reads_only_needed_columns(spark, small_tables):
     text = plan(marts.city_median_price(spark, small_tables))
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
